@@ -34,6 +34,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
         .appName("tidemark")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.executorEnv.PYTHONWARNINGS", "ignore::FutureWarning")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )

@@ -1,0 +1,124 @@
+"""Per-cohort state functions for ``applyInPandasWithState``.
+
+Groups are keyed by (userId, dayNumber), the UTC day as days since the epoch, so the expiry
+instant (the next UTC midnight) is computed without any time zone. Each function reads its
+group's rows chunk by chunk and keeps only a set of event types and the best registration, so
+memory per group stays bounded however many rows a hot user sends in one micro-batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+from tidemark.schemas import REGISTRATION
+
+MS_PER_DAY = 86_400_000
+
+# State of a cohort: whether its registration has been seen, that registration's time and
+# channel, and the event types already emitted ("seen") or held until it arrives ("pending").
+INDICATOR_STATE_SCHEMA = (
+    "registered boolean, regTs timestamp, regPartition int, regOffset bigint, channelId bigint, "
+    "seen array<string>, pending array<string>"
+)
+INDICATOR_OUTPUT_SCHEMA = "userId bigint, ts timestamp, channelId bigint, eventType string, dayNumber bigint"
+
+REGISTRATION_STATE_SCHEMA = "emitted boolean"
+REGISTRATION_OUTPUT_SCHEMA = (
+    "userId bigint, ts timestamp, channelId bigint, partition int, offset bigint, dayNumber bigint"
+)
+
+
+def _expire_at(day_number: int, state) -> None:
+    end_of_day = (int(day_number) + 1) * MS_PER_DAY
+    state.setTimeoutTimestamp(max(end_of_day, state.getCurrentWatermarkMs() + 1))
+
+
+def _best_registration(chunks: Iterator[pd.DataFrame], types: set[str]) -> pd.Series | None:
+    """Scan a group's chunks: collect event types, return the least (ts, partition, offset) registration."""
+    best = None
+    for pdf in chunks:
+        types.update(pdf["eventType"].dropna().unique().tolist())
+        regs = pdf[pdf["eventType"] == REGISTRATION]
+        if len(regs):
+            first = regs.sort_values(["ts", "partition", "offset"]).iloc[0]
+            if best is None or (first["ts"], first["partition"], first["offset"]) < (
+                best["ts"],
+                best["partition"],
+                best["offset"],
+            ):
+                best = first
+    return best
+
+
+def track_cohort(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit each milestone of a (user, day) cohort once, stamped with its registration.
+
+    Event types seen before the registration are kept as pending and released when it arrives;
+    within a micro-batch the registration with the least (ts, partition, offset) wins, and once
+    stored it is never replaced. State is removed when the watermark passes the end of the day.
+    """
+    user_id, day_number = key
+    if state.hasTimedOut:
+        state.remove()
+        return
+    types: set[str] = set()
+    best = _best_registration(chunks, types)
+    if state.exists:
+        registered, reg_ts, reg_part, reg_off, channel, seen, pending = state.get
+        seen, pending = list(seen or []), list(pending or [])
+    else:
+        registered, reg_ts, reg_part, reg_off, channel, seen, pending = False, None, None, None, None, [], []
+    emit: list[str] = []
+    if registered:
+        emit = sorted(types - set(seen))
+        seen = seen + emit
+    elif best is not None:
+        registered = True
+        reg_ts, reg_part, reg_off = best["ts"], int(best["partition"]), int(best["offset"])
+        channel = None if pd.isna(best["channelId"]) else int(best["channelId"])
+        emit = sorted(types | set(pending))
+        seen, pending = emit, []
+    else:
+        pending = sorted(set(pending) | types)
+    state.update((registered, reg_ts, reg_part, reg_off, channel, seen, pending))
+    _expire_at(day_number, state)
+    if emit:
+        yield pd.DataFrame(
+            {
+                "userId": [user_id] * len(emit),
+                "ts": [reg_ts] * len(emit),
+                "channelId": pd.array([channel] * len(emit), dtype="Int64"),
+                "eventType": emit,
+                "dayNumber": [day_number] * len(emit),
+            }
+        )
+
+
+def first_registration(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit a cohort's first registration once: the least (ts, partition, offset) of its batch."""
+    user_id, day_number = key
+    if state.hasTimedOut:
+        state.remove()
+        return
+    if state.exists:
+        for _ in chunks:
+            pass
+        return
+    best = _best_registration(chunks, set())
+    if best is None:
+        return
+    state.update((True,))
+    _expire_at(day_number, state)
+    channel = None if pd.isna(best["channelId"]) else int(best["channelId"])
+    yield pd.DataFrame(
+        {
+            "userId": [user_id],
+            "ts": [best["ts"]],
+            "channelId": pd.array([channel], dtype="Int64"),
+            "partition": [int(best["partition"])],
+            "offset": [int(best["offset"])],
+            "dayNumber": [day_number],
+        }
+    )
