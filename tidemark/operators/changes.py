@@ -350,3 +350,29 @@ def user_events(messages: DataFrame) -> DataFrame:
     return _dedup(change_events(messages)).select(
         "partition", "offset", "userId", "ts", "rowTime", "channelId", "eventType"
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Records already in the application's camelCase user shape
+
+USER_MODEL_FIELDS = ("id", "registerTime", "channelId", "source", "modifiedTime")
+
+
+def parse_user_models(df: DataFrame, column: str = "json") -> DataFrame:
+    """Type a JSON text column holding user records in camelCase form.
+
+    Members are read as text (numbers or quoted digits both work), times as
+    'yyyy-MM-dd HH:mm:ss' UTC; missing members give null and unknown members are ignored.
+    The other columns of ``df`` are kept in front.
+    """
+    schema = "id string, registerTime string, channelId string, source string, modifiedTime string"
+    parsed = F.from_json(F.col(column), schema)
+    keep = [c for c in df.columns if c != column]
+    return df.select(*keep, parsed.alias("_m")).select(
+        *keep,
+        _id_value(F.col("_m.id")).alias("id"),
+        parse_utc_time(F.col("_m.registerTime")).alias("registerTime"),
+        _id_value(F.col("_m.channelId")).alias("channelId"),
+        F.col("_m.source").try_cast("int").alias("source"),
+        parse_utc_time(F.col("_m.modifiedTime")).alias("modifiedTime"),
+    )

@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import utc_date
+from tidemark.functions.times import minute_start
 from tidemark.operators import changes, cohorts, metrics, mirrors
 from tidemark.sources.channels import read_channels
 from tidemark.sources.messages import decode_messages as _decode
 from tidemark.sources.messages import dedup_messages as _dedup
 from tidemark.sources.messages import read_messages
+from tidemark.schemas import REGISTRATION
 
 # ---------------------------------------------------------------------------------------------
 # Messages and envelopes
@@ -175,26 +176,8 @@ def total_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.total_registrations(dedup_registrations(spark, tables_dir), read_channels(spark, tables_dir))
 
 
-def publish_minute(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """Metrics of the whole minute before ``as_of`` (default: the minute after the busiest registration minute).
-
-    Indicators of a minute only come from events of that minute's UTC day, so the events are
-    cut to that day before any grouping.
-    """
-    channels = read_channels(spark, tables_dir)
-    events = _events(spark, tables_dir)
-    if as_of is None:
-        as_of = _busiest_minute_end(events)
-    start, _ = metrics.minute_window(as_of)
-    day_events = events.where(utc_date(F.col("ts")) == F.lit(start.date()))
-    return metrics.publish_minute(cohorts.user_indicators_from_events(day_events), channels, as_of)
-
-
 def _busiest_minute_end(events: DataFrame) -> datetime:
     """End of the minute with the most registrations (one small aggregate row to the driver)."""
-    from tidemark.functions.times import minute_start
-    from tidemark.schemas import REGISTRATION
-
     row = (
         events.where(F.col("eventType") == F.lit(REGISTRATION))
         .groupBy(minute_start(F.col("ts")).alias("m"))
@@ -230,8 +213,8 @@ def late_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_registrants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct registrants per day and channel type."""
-    return metrics.approx_daily_registrants(_events(spark, tables_dir).where(
-        F.col("eventType") == F.lit("NEW_USER_REGISTER")), read_channels(spark, tables_dir))
+    registrations = _events(spark, tables_dir).where(F.col("eventType") == F.lit(REGISTRATION))
+    return metrics.approx_daily_registrants(registrations, read_channels(spark, tables_dir))
 
 
 def unmatched_channels(spark: SparkSession, tables_dir: str) -> DataFrame:

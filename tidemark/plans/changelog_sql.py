@@ -331,3 +331,8 @@ CDC_AUTH_MIRROR = _with(_mirror_template.format(
 
 CDC_SESSION_MIRROR = _with(_mirror_template.format(
     cols="uid AS userId, row_time AS lastAccessTime, status", key="uid", table="cl_app_session"))
+
+ENRICH_CHANNEL_STREAM = _with("""
+SELECT r.userId, r.regTs AS ts, r.regChannel AS channelId, c.channelType
+FROM reg r JOIN channels c ON c.channelId = r.regChannel
+""")
