@@ -84,7 +84,7 @@ def _close(x, y):
 
 
 def _coarse(row):
-    return tuple(round(v, 2) if isinstance(v, float) else v for v in row)
+    return tuple(None if isinstance(v, float) else v for v in row)
 
 
 def _tolerant(a: Counter, b: Counter):

@@ -26,18 +26,20 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_utc_time(text: Column | str) -> Column:
-    """Parse a payload time as UTC; null when it does not match or names no real instant."""
+    """Parse a payload time as UTC; null when it does not match or names no real instant.
+
+    One anchored pattern check fixes the layout, so the fields are cut by position.
+    """
     text = _col(text)
-    part = [F.regexp_extract(text, ROW_TIME_PATTERN, i) for i in range(1, 7)]
     return F.when(
         text.rlike(ROW_TIME_PATTERN),
         F.try_make_timestamp(
-            part[0].try_cast("int"),
-            part[1].try_cast("int"),
-            part[2].try_cast("int"),
-            part[3].try_cast("int"),
-            part[4].try_cast("int"),
-            part[5].try_cast("decimal(8,6)"),
+            F.substring(text, 1, 4).try_cast("int"),
+            F.substring(text, 6, 2).try_cast("int"),
+            F.substring(text, 9, 2).try_cast("int"),
+            F.substring(text, 12, 2).try_cast("int"),
+            F.substring(text, 15, 2).try_cast("int"),
+            F.substring(text, 18, 9).try_cast("decimal(8,6)"),
             F.lit("UTC"),
         ),
     )

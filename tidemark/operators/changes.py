@@ -47,6 +47,17 @@ def _id_value(text: Column) -> Column:
     return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
 
 
+def parse_once(json_text: Column, schema) -> Column:
+    """Parse JSON text into the schema's fields as columns, exactly once per row.
+
+    The struct is unpacked by a one-element ``inline`` generator. Catalyst does not push
+    predicates or collapse projections through a generator, so later filters and projections
+    that use many fields read the parsed columns instead of re-running ``from_json`` for each
+    reference.
+    """
+    return F.inline(F.array(F.from_json(json_text, schema)))
+
+
 def parse_changes(messages: DataFrame) -> DataFrame:
     """Parse every message into envelope and payload columns plus a quarantine reason.
 
@@ -56,60 +67,43 @@ def parse_changes(messages: DataFrame) -> DataFrame:
     Copies of a message stay; callers dedup where their contract counts messages.
     """
     value_text = F.col("value").cast("string")
-    env = F.from_json(value_text, ENVELOPE_SCHEMA)
-    df = messages.select(
+    env = messages.select(
         *MESSAGE_ID,
         F.col("timestamp").alias("msg_time"),
         value_text.alias("value_text"),
-        env.alias("env"),
+        parse_once(value_text, ENVELOPE_SCHEMA),
     )
-    table = F.lower(F.col("env.table"))
-    operation = F.lower(F.col("env.type"))
     envelope_ok = (
-        F.col("env").isNotNull()
-        & F.col("env.table").isNotNull()
-        & F.col("env.type").isNotNull()
-        & epoch_seconds_text_valid(F.col("env.ts"))
+        F.col("table").isNotNull() & F.col("type").isNotNull() & epoch_seconds_text_valid(F.col("ts"))
     )
-    df = df.select(
+    df = env.select(
         *MESSAGE_ID,
         "msg_time",
         "value_text",
-        F.col("env.database").alias("database"),
-        F.col("env.table").alias("table_raw"),
-        table.alias("table"),
-        operation.alias("operation"),
-        F.when(envelope_ok, F.timestamp_seconds(F.col("env.ts").try_cast("bigint"))).alias("ts"),
-        F.col("env.data").alias("data"),
+        "database",
+        F.col("table").alias("table_raw"),
+        F.lower(F.col("table")).alias("table"),
+        F.lower(F.col("type")).alias("operation"),
+        F.when(envelope_ok, F.timestamp_seconds(F.col("ts").try_cast("bigint"))).alias("ts"),
+        "data",
         F.coalesce(envelope_ok, F.lit(False)).alias("envelope_ok"),
     )
     tracked = (
         F.col("envelope_ok") & F.col("table").isin(*TRACKED_TABLES) & F.col("operation").isin(*ROW_OPERATIONS)
     )
-    payload = F.when(tracked, F.from_json(F.col("data"), PAYLOAD_SCHEMA))
-    df = df.withColumn("tracked", tracked).withColumn("p", payload)
+    payload_text = F.when(tracked & F.col("data").startswith("{"), F.col("data"))
+    df = df.select("*", tracked.alias("tracked"), parse_once(payload_text, PAYLOAD_SCHEMA))
 
     is_user = F.col("table") == USER_TABLE
     is_auth = F.col("table") == AUTH_TABLE
-    user_id_text = F.when(is_user, F.col("p.id")).otherwise(F.col("p.user_id"))
+    user_id_text = F.when(is_user, F.col("id")).otherwise(F.col("user_id"))
     row_time_text = (
-        F.when(is_user, F.col("p.regist_time"))
-        .when(is_auth, F.col("p.gmt_create"))
-        .otherwise(F.col("p.last_access_time"))
-    )
-    data_is_object = F.col("data").isNotNull() & F.col("data").startswith("{") & F.col("p").isNotNull()
-    payload_ok = (
-        data_is_object
-        & _id_value(user_id_text).isNotNull()
-        & (~is_auth | F.col("p.auth_item_code").isNotNull())
+        F.when(is_user, F.col("regist_time"))
+        .when(is_auth, F.col("gmt_create"))
+        .otherwise(F.col("last_access_time"))
     )
-    row_time = parse_utc_time(row_time_text)
-    reason = (
-        F.when(~F.col("envelope_ok"), F.lit(BAD_ENVELOPE))
-        .when(F.col("tracked") & ~F.coalesce(payload_ok, F.lit(False)), F.lit(BAD_PAYLOAD))
-        .when(F.col("tracked") & row_time.isNull(), F.lit(BAD_TIME))
-    )
-    return df.select(
+    data_is_object = F.col("data").isNotNull() & F.col("data").startswith("{")
+    typed_columns = [
         *MESSAGE_ID,
         "msg_time",
         "value_text",
@@ -119,18 +113,33 @@ def parse_changes(messages: DataFrame) -> DataFrame:
         "operation",
         "ts",
         "data",
+        "envelope_ok",
         "tracked",
-        reason.alias("reason"),
-        _id_value(F.col("p.id")).alias("id"),
+        data_is_object.alias("data_is_object"),
+        _id_value(F.col("id")).alias("id"),
         _id_value(user_id_text).alias("userId"),
-        _id_value(F.col("p.channel_id")).alias("channelId"),
-        F.col("p.source").try_cast("int").alias("source"),
-        F.col("p.status").try_cast("int").alias("status"),
-        F.col("p.auth_item_code").alias("authItemCode"),
-        F.col("p.state").alias("state"),
-        row_time.alias("rowTime"),
-        parse_utc_time(F.col("p.gmt_modified")).alias("modifiedTime"),
+        _id_value(F.col("channel_id")).alias("channelId"),
+        F.col("source").try_cast("int").alias("source"),
+        F.col("status").try_cast("int").alias("status"),
+        F.col("auth_item_code").alias("authItemCode"),
+        F.col("state").alias("state"),
+        parse_utc_time(row_time_text).alias("rowTime"),
+        parse_utc_time(F.col("gmt_modified")).alias("modifiedTime"),
+    ]
+    # The same one-row generator keeps the typed values computed once per message when the
+    # filters below reference them several times.
+    typed = df.select(F.inline(F.array(F.struct(*typed_columns))))
+    payload_ok = (
+        F.col("data_is_object")
+        & F.col("userId").isNotNull()
+        & ((F.col("table") != F.lit(AUTH_TABLE)) | F.col("authItemCode").isNotNull())
+    )
+    reason = (
+        F.when(~F.col("envelope_ok"), F.lit(BAD_ENVELOPE))
+        .when(F.col("tracked") & ~F.coalesce(payload_ok, F.lit(False)), F.lit(BAD_PAYLOAD))
+        .when(F.col("tracked") & F.col("rowTime").isNull(), F.lit(BAD_TIME))
     )
+    return typed.withColumn("reason", reason).drop("envelope_ok", "data_is_object")
 
 
 def _dedup(df: DataFrame) -> DataFrame:

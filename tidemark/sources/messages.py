@@ -15,9 +15,25 @@ from tidemark.sources.tables import read_table
 MESSAGE_ID = ("topic", "partition", "offset")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a DataFrame over at least ``min_partitions`` tasks if it has fewer.
+
+    JSON parsing is the costly step and runs per scan task; a log stored as a few large row
+    groups would otherwise be parsed by a few cores. A log of many files already has enough
+    splits and is left alone, so at cluster scale this adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df.repartition(target)
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str, table: str = "change_messages") -> DataFrame:
-    """Read the message log table of a table folder as a batch DataFrame."""
-    return read_table(spark, tables_dir, table).select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA])
+    """Read the message log table of a table folder as a batch DataFrame, spread over the cores."""
+    df = read_table(spark, tables_dir, table).select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA])
+    return spread(df)
 
 
 def read_message_stream(
@@ -31,12 +47,18 @@ def read_message_stream(
     """Read the change topic as a stream.
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers`` and ``subscribe``) this is a
-    Kafka subscription; offsets are tracked by the query checkpoint. Otherwise ``path`` is a
-    folder of Parquet files with the message schema, read in file order, optionally one file
-    group per trigger; ``file_glob`` picks files inside the folder.
+    Kafka subscription; offsets are tracked by the query checkpoint, and ``minPartitions``
+    splits topic partitions over all cores. Otherwise ``path`` is a folder of Parquet files
+    with the message schema, read in file order, optionally one file group per trigger;
+    ``file_glob`` picks files inside the folder, and each micro-batch is spread over the cores.
     """
     if kafka_options is not None:
-        reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
+        cores = str(spark.sparkContext.defaultParallelism)
+        reader = (
+            spark.readStream.format("kafka")
+            .option("startingOffsets", "earliest")
+            .option("minPartitions", cores)
+        )
         for key, value in kafka_options.items():
             reader = reader.option(key, value)
         return reader.load().select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA])
@@ -47,7 +69,7 @@ def read_message_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return spread(reader.parquet(path))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
