@@ -89,12 +89,16 @@ def per_version(log: DataFrame, keys: Sequence[str] = AUTH_KEY, values: Sequence
     return log.groupBy(*keys, VERSION).agg(*[_newest(c, F.col(WRITE_SEQ)).alias(c) for c in values])
 
 
-def version_history(log: DataFrame) -> DataFrame:
+def version_history(
+    log: DataFrame, keys: Sequence[str] = AUTH_KEY, values: Sequence[str] = AUTH_VALUE_COLUMNS
+) -> DataFrame:
     """All past states: one row per key and version, no fill from other versions, equal rows merged."""
-    return per_version(log).drop(VERSION).distinct().select(*AUTH_KEY, *AUTH_VALUE_COLUMNS)
+    return per_version(log, keys, values).drop(VERSION).distinct().select(*keys, *values)
 
 
-def last_versions(log: DataFrame, n: int = 1) -> DataFrame:
+def last_versions(
+    log: DataFrame, n: int = 1, keys: Sequence[str] = AUTH_KEY, values: Sequence[str] = AUTH_VALUE_COLUMNS
+) -> DataFrame:
     """Keep each cell's ``n`` newest versions; one row per (key, version) that keeps a cell.
 
     Cells are ranked with ``row_number() <= n``, which Spark plans as a partial group limit
@@ -102,20 +106,20 @@ def last_versions(log: DataFrame, n: int = 1) -> DataFrame:
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    per = per_version(log)
-    names = F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in AUTH_VALUE_COLUMNS])
-    cells = per.select(*AUTH_KEY, VERSION, F.explode(F.filter(names, lambda x: x.isNotNull())).alias("qualifier"))
-    rank = F.row_number().over(Window.partitionBy(*AUTH_KEY, "qualifier").orderBy(F.desc(VERSION)))
+    per = per_version(log, keys, values)
+    names = F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in values])
+    cells = per.select(*keys, VERSION, F.explode(F.filter(names, lambda x: x.isNotNull())).alias("qualifier"))
+    rank = F.row_number().over(Window.partitionBy(*keys, "qualifier").orderBy(F.desc(VERSION)))
     kept = (
         cells.withColumn("rank", rank)
         .where(F.col("rank") <= n)
-        .groupBy(*AUTH_KEY, VERSION)
+        .groupBy(*keys, VERSION)
         .agg(F.collect_set("qualifier").alias("kept"))
     )
-    return per.join(kept, [*AUTH_KEY, VERSION], "inner").select(
-        *AUTH_KEY,
+    return per.join(kept, [*keys, VERSION], "inner").select(
+        *keys,
         VERSION,
-        *[F.when(F.array_contains(F.col("kept"), F.lit(c)), F.col(c)).alias(c) for c in AUTH_VALUE_COLUMNS],
+        *[F.when(F.array_contains(F.col("kept"), F.lit(c)), F.col(c)).alias(c) for c in values],
     )
 
 
