@@ -162,3 +162,23 @@ def test_key_lists_semantics(spark, tables):
     assert look == named("watchlist")
     diff_keys = {(r.user_id, r.item_code) for r in versioned.key_set_difference(spark, tables).collect()}
     assert diff_keys == named("watchlist") - named("optout")
+
+
+def test_milestones_never_exceed_registrations(spark, tables):
+    m = changelog.minute_indicators(spark, tables)
+    reg = m.where(F.col("eventType") == "NEW_USER_REGISTER").select("ts", "channelType", F.col("quantity").alias("r"))
+    joined = m.join(reg, [m.ts == reg.ts, m.channelType.eqNullSafe(reg.channelType)], "left")
+    assert joined.where(F.col("r").isNull() | (F.col("quantity") > F.col("r"))).count() == 0
+    assert m.where(F.col("quantity") < 1).count() == 0
+
+
+def test_each_cohort_has_one_registration_row(spark, tables):
+    ind = changelog.user_indicators(spark, tables)
+    per = ind.groupBy("userId", "ts").agg(F.sum((F.col("eventType") == "NEW_USER_REGISTER").cast("int")).alias("n"))
+    assert per.where(F.col("n") != 1).count() == 0
+
+
+def test_daily_rollup_keeps_the_total(spark, tables):
+    minute = changelog.minute_indicators(spark, tables).agg(F.sum("quantity")).first()[0]
+    daily = changelog.daily_milestones(spark, tables).agg(F.sum("quantity")).first()[0]
+    assert minute == daily

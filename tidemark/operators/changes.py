@@ -195,6 +195,17 @@ def reject_bad_records(messages: DataFrame) -> DataFrame:
     return _dedup(narrow).select("partition", "offset", "reason", "value")
 
 
+def quarantine_summary(messages: DataFrame) -> DataFrame:
+    """Rejected messages per UTC hour of arrival and reason, for alerting on upstream changes."""
+    from tidemark.functions.times import hour_start
+
+    parsed = parse_changes(messages).where(F.col("reason").isNotNull())
+    narrow = _dedup(parsed.select(*MESSAGE_ID, "msg_time", "reason"))
+    return narrow.groupBy(hour_start(F.col("msg_time")).alias("hour"), "reason").agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Typed rows of the three tracked tables
 

@@ -169,3 +169,41 @@ def ingest_lag_report(parsed: DataFrame) -> DataFrame:
     return env.groupBy(hour_start(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"), F.max("delay").alias("maxDelay"), F.avg("delay").alias("meanDelay")
     )
+
+
+def cohort_retention(first_registrations: DataFrame, events: DataFrame, channels: DataFrame, days: int = 7) -> DataFrame:
+    """Share of each registration-day cohort seen again in the app on each of the next ``days`` days.
+
+    Each first registration is expanded to its ``days`` target dates and equi-joined to the
+    distinct (user, session date) pairs, so no user's registrations and sessions are paired
+    all-against-all. Output: day, channelType, dayOffset, registrants, returned, rate.
+    """
+    regs = enrich_channel(first_registrations.select("userId", "ts", "channelId"), channels).select(
+        "userId", utc_date(F.col("ts")).alias("day"), "channelType"
+    )
+    sizes = regs.groupBy("day", "channelType").agg(F.count(F.lit(1)).alias("registrants"))
+    sessions = (
+        events.where(F.col("eventType") == F.lit("APP_SESSION"))
+        .select("userId", utc_date(F.col("ts")).alias("seenDay"))
+        .distinct()
+    )
+    targets = regs.select(
+        "userId", "day", "channelType", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("dayOffset")
+    ).withColumn("seenDay", F.date_add(F.col("day"), F.col("dayOffset")))
+    back = targets.join(sessions, ["userId", "seenDay"], "inner").groupBy("day", "channelType", "dayOffset").agg(
+        F.count(F.lit(1)).alias("returned")
+    )
+    grid = sizes.select("day", "channelType", "registrants", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("dayOffset"))
+    joined = grid.join(
+        back,
+        (grid["day"] == back["day"]) & grid["channelType"].eqNullSafe(back["channelType"]) & (grid["dayOffset"] == back["dayOffset"]),
+        "left",
+    )
+    return joined.select(
+        grid["day"],
+        grid["channelType"],
+        grid["dayOffset"],
+        "registrants",
+        F.coalesce(F.col("returned"), F.lit(0)).cast("bigint").alias("returned"),
+        (F.coalesce(F.col("returned"), F.lit(0)) / F.col("registrants")).cast("double").alias("rate"),
+    )

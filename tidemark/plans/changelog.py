@@ -176,7 +176,7 @@ def total_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.total_registrations(dedup_registrations(spark, tables_dir), read_channels(spark, tables_dir))
 
 
-def _busiest_minute_end(events: DataFrame) -> datetime:
+def busiest_registration_minute_end(events: DataFrame) -> datetime:
     """End of the minute with the most registrations (one small aggregate row to the driver)."""
     row = (
         events.where(F.col("eventType") == F.lit(REGISTRATION))
@@ -222,6 +222,18 @@ def unmatched_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.unmatched_channels(user_indicators(spark, tables_dir), read_channels(spark, tables_dir))
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Share of each registration-day cohort with an app session on each of the next days."""
+    events = _events(spark, tables_dir)
+    firsts = cohorts.dedup_registrations_from_events(events)
+    return metrics.cohort_retention(firsts, events, read_channels(spark, tables_dir), days)
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages per hour of arrival and reason."""
+    return changes.quarantine_summary(read_messages(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Source-table mirrors
 

@@ -336,3 +336,26 @@ ENRICH_CHANNEL_STREAM = _with("""
 SELECT r.userId, r.regTs AS ts, r.regChannel AS channelId, c.channelType
 FROM reg r JOIN channels c ON c.channelId = r.regChannel
 """)
+
+COHORT_RETENTION = _with("""
+, regs AS (
+  SELECT r.userId, CAST(r.regTs AS DATE) AS day, c.channelType FROM reg r JOIN channels c ON c.channelId = r.regChannel
+), sizes AS (
+  SELECT day, channelType, count(*) AS registrants FROM regs GROUP BY ALL
+), seen AS (
+  SELECT DISTINCT userId, CAST(ts AS DATE) AS seenDay FROM events WHERE eventType = 'APP_SESSION'
+), back AS (
+  SELECT g.day, g.channelType, o.dayOffset, count(*) AS returned
+  FROM regs g CROSS JOIN range(1, 8) o(dayOffset)
+  JOIN seen s ON s.userId = g.userId AND s.seenDay = g.day + CAST(o.dayOffset AS INTEGER)
+  GROUP BY ALL
+)
+SELECT z.day, z.channelType, CAST(o.dayOffset AS INTEGER) AS dayOffset, z.registrants,
+       CAST(coalesce(b.returned, 0) AS BIGINT) AS returned, coalesce(b.returned, 0) / z.registrants AS rate
+FROM sizes z CROSS JOIN range(1, 8) o(dayOffset)
+LEFT JOIN back b ON b.day = z.day AND b.channelType IS NOT DISTINCT FROM z.channelType AND b.dayOffset = o.dayOffset
+""")
+
+QUARANTINE_SUMMARY = _with("""
+SELECT date_trunc('hour', msg_time) AS hour, reason, count(*) AS messages FROM rows WHERE reason IS NOT NULL GROUP BY ALL
+""")
