@@ -182,3 +182,20 @@ def test_daily_rollup_keeps_the_total(spark, tables):
     minute = changelog.minute_indicators(spark, tables).agg(F.sum("quantity")).first()[0]
     daily = changelog.daily_milestones(spark, tables).agg(F.sum("quantity")).first()[0]
     assert minute == daily
+
+
+def test_mirror_upsert_equals_rebuild(spark, small, scratch):
+    from tidemark.operators import changes as CH
+    from tidemark.operators import mirrors as M
+    from tidemark.sources.messages import read_messages
+
+    rows = CH.user_rows_from(CH.parse_changes(read_messages(spark, small)))
+    cols = ("registerTime", "channelId", "source", "modifiedTime")
+    cut = rows.agg(F.percentile_approx("ts", 0.5)).first()[0]
+    early = rows.where(F.col("ts") < F.lit(cut))  # loads arrive in change-time order
+    late = rows.where(F.col("ts") >= F.lit(cut))
+    table = os.path.join(scratch, "mirror")
+    M.write_mirror(M.mirror(early, "id", cols), table)
+    merged = M.merge_into(spark.read.parquet(table), late, "id", cols)
+    full = M.mirror(rows, "id", cols)
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0

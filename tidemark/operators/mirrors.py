@@ -34,6 +34,26 @@ def mirror(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def merge_into(current: DataFrame, rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Upsert new change rows into an existing mirror; deletes remove their keys.
+
+    The stored rows take part as changes at their deciding ``ts`` ordered before any new change
+    of the same instant, so resolution over both gives the mirror of the whole log.
+    """
+    carried = [c for c in columns if c != key]
+    stored = current.select(
+        key, F.lit("insert").alias("operation"), "ts", F.lit(-1).alias("partition"),
+        F.lit(-1).cast("bigint").alias("offset"), *carried,
+    )
+    fresh = rows.select(key, "operation", "ts", "partition", "offset", *carried)
+    return mirror(stored.unionByName(fresh), key, columns)
+
+
+def write_mirror(df: DataFrame, path: str) -> None:
+    """Write a mirror's content as the table's new current version (overwrite)."""
+    df.write.mode("overwrite").parquet(path)
+
+
 def cdc_user_mirror(user_rows: DataFrame) -> DataFrame:
     """Current users: id, registerTime, channelId, source, modifiedTime, ts."""
     return mirror(user_rows, "id", ("registerTime", "channelId", "source", "modifiedTime"))

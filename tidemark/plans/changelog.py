@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from tidemark.functions.times import minute_start
 from tidemark.operators import changes, cohorts, metrics, mirrors
@@ -13,6 +15,7 @@ from tidemark.sources.channels import read_channels
 from tidemark.sources.messages import decode_messages as _decode
 from tidemark.sources.messages import dedup_messages as _dedup
 from tidemark.sources.messages import read_messages
+from tidemark.sources.tables import new_run_dir
 from tidemark.schemas import REGISTRATION
 
 # ---------------------------------------------------------------------------------------------
@@ -44,9 +47,11 @@ def change_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.change_kinds(read_messages(spark, tables_dir))
 
 
-def reject_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unreadable messages with their reasons."""
-    return changes.reject_bad_records(read_messages(spark, tables_dir))
+def reject_bad_records(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write unreadable messages with their reasons to a quarantine table and return it."""
+    path = quarantine or os.path.join(new_run_dir(spark, "reject_bad_records"), "quarantine")
+    changes.reject_bad_records(read_messages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def user_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,16 +247,40 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.parse_changes(read_messages(spark, tables_dir))
 
 
-def cdc_user_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current content of the user table."""
-    return mirrors.cdc_user_mirror(changes.user_rows_from(_parsed(spark, tables_dir)))
-
-
-def cdc_auth_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current content of the verification table."""
-    return mirrors.cdc_auth_mirror(changes.auth_rows_from(_parsed(spark, tables_dir)))
-
-
-def cdc_session_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current content of the app-session table."""
-    return mirrors.cdc_session_mirror(changes.session_rows_from(_parsed(spark, tables_dir)))
+def _mirror_table(spark: SparkSession, job: str, rows: DataFrame, key: str, columns: tuple[str, ...],
+                  table: str | None) -> DataFrame:
+    """Upsert the log's changes into the mirror table at ``table`` (new if absent) and return it."""
+    path = table or os.path.join(new_run_dir(spark, job), "mirror")
+    try:
+        current = spark.read.parquet(path)
+    except AnalysisException:
+        current = None
+    if current is not None:
+        merged = mirrors.merge_into(current, rows, key, columns)
+        staged = path + ".next"
+        mirrors.write_mirror(merged, staged)
+        merged = spark.read.parquet(staged)
+        mirrors.write_mirror(merged, path)
+    else:
+        mirrors.write_mirror(mirrors.mirror(rows, key, columns), path)
+    return spark.read.parquet(path)
+
+
+def cdc_user_mirror(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Current content of the user table, upserted into a mirror table."""
+    rows = changes.user_rows_from(_parsed(spark, tables_dir))
+    return _mirror_table(spark, "cdc_user_mirror", rows, "id",
+                         ("registerTime", "channelId", "source", "modifiedTime"), table)
+
+
+def cdc_auth_mirror(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Current content of the verification table, upserted into a mirror table."""
+    rows = changes.auth_rows_from(_parsed(spark, tables_dir))
+    return _mirror_table(spark, "cdc_auth_mirror", rows, "id",
+                         ("userId", "authItemCode", "state", "createTime", "modifiedTime"), table)
+
+
+def cdc_session_mirror(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Current content of the app-session table, upserted into a mirror table."""
+    rows = changes.session_rows_from(_parsed(spark, tables_dir))
+    return _mirror_table(spark, "cdc_session_mirror", rows, "userId", ("lastAccessTime", "status"), table)

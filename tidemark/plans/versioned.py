@@ -17,7 +17,7 @@ from tidemark.operators import cells as C
 from tidemark.operators import versioned as V
 from tidemark.sources.channels import read_channels
 from tidemark.sources.tables import new_run_dir, read_table
-from tidemark.sources.version_log import BASE_LOAD, read_log, write_load
+from tidemark.sources.version_log import BASE_LOAD, read_log, rewrite_log, write_load
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,9 +96,13 @@ def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.version_history(_log(spark, tables_dir))
 
 
-def last_versions(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
-    """The newest n versions of every cell."""
-    return V.last_versions(_log(spark, tables_dir), n)
+def last_versions(spark: SparkSession, tables_dir: str, n: int = 1, rewrite_to: str | None = None) -> DataFrame:
+    """The newest n versions of every cell; with ``rewrite_to``, also store them as a retained log."""
+    kept = V.last_versions(_log(spark, tables_dir), n)
+    if rewrite_to is None:
+        return kept
+    rewrite_log(kept, rewrite_to, mode="overwrite")
+    return read_log(spark, rewrite_to)
 
 
 def key_lookup(spark: SparkSession, tables_dir: str, list_name: str = "watchlist") -> DataFrame:
@@ -155,9 +159,12 @@ def rows_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.rows_to_cells(_log(spark, tables_dir))
 
 
-def export_binary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table as binary keyed cells."""
-    return C.export_binary_table(_log(spark, tables_dir))
+def export_binary_table(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """The table as binary keyed cells; writes with a null key part are set aside in ``rejects``."""
+    log = _log(spark, tables_dir)
+    path = rejects or os.path.join(new_run_dir(spark, "export_binary_table"), "rejects")
+    C.export_rejects(log).write.mode("overwrite").parquet(path)
+    return C.export_binary_table(log)
 
 
 def cells_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,14 +174,17 @@ def cells_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.cells_to_rows(C.rows_to_cells(log), types)
 
 
-def import_binary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the indicator store's cell dump."""
-    return C.import_binary_table(read_table(spark, tables_dir, "indicator_cells"))
+def import_binary_table(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """Typed rows of the indicator store's cell dump; cells that do not fit are set aside with a reason."""
+    cells = read_table(spark, tables_dir, "indicator_cells")
+    path = rejects or os.path.join(new_run_dir(spark, "import_binary_table"), "rejects")
+    C.import_rejects(cells).write.mode("overwrite").parquet(path)
+    return C.import_binary_table(cells)
 
 
 def latest_from_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest user per stored indicator key."""
-    return C.latest_from_cells(import_binary_table(spark, tables_dir))
+    return C.latest_from_cells(C.import_binary_table(read_table(spark, tables_dir, "indicator_cells")))
 
 
 def store_minute_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
