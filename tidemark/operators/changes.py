@@ -22,7 +22,6 @@ from tidemark.schemas import (
     BAD_ENVELOPE,
     BAD_PAYLOAD,
     BAD_TIME,
-    BOOTSTRAP_INSERT,
     DELETE,
     ENVELOPE_SCHEMA,
     INSERT,
