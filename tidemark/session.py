@@ -29,7 +29,10 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
-    """A local session for development and tests; clusters build their own."""
+    """A local session for development and tests; clusters build their own.
+
+    ``checkpoint_dir`` is used only when the environment configures no checkpoint folder.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("tidemark")
@@ -39,10 +42,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if checkpoint_dir and not configured:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return configure(spark)
 
 
