@@ -199,3 +199,34 @@ def test_mirror_upsert_equals_rebuild(spark, small, scratch):
     merged = M.merge_into(spark.read.parquet(table), late, "id", cols)
     full = M.mirror(rows, "id", cols)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
+def test_store_minute_rollup_brute_force(spark, tables):
+    import datetime as dt
+
+    raw = read_table(spark, tables, "indicator_cells").collect()
+    newest = {}
+    for r in raw:
+        key, val = bytes(r.row_key), bytes(r.value)
+        if r.family != "f" or r.qualifier != "userId" or len(key) < 16 or len(val) not in (0, 8):
+            continue
+        ts, ch = struct.unpack(">qq", key[:16])
+        k = (ts, ch, key[16:].decode("utf-8"))
+        newest[k] = max(newest.get(k, r.version), r.version)
+    dim = read_table(spark, tables, "channel_dim").where("id IS NOT NULL").collect()
+    want = Counter()
+    for (ts, ch, ev) in newest:
+        minute = dt.datetime.fromtimestamp(ts - ts % 60, dt.timezone.utc).replace(tzinfo=None)
+        for d in dim:
+            if d.id == ch:
+                want[(minute, d.typename, ev)] += 1
+    got = {(r.ts, r.channelType, r.eventType): r.quantity for r in versioned.store_minute_rollup_job(spark, tables).collect()}
+    assert got == dict(want)
+
+
+def test_keyed_stream_upsert_equals_batch_upsert(spark, tables):
+    from tidemark.plans import streams
+
+    streamed = streams.keyed_stream_upsert(spark, tables)
+    batch = versioned.keyed_upsert(spark, tables)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
