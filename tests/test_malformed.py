@@ -60,3 +60,10 @@ def test_copies_count_once(spark):
     msgs = frame(spark, [message(3, value), message(3, value), message(4, value)])
     assert changes.user_events(msgs).count() == 2
     assert changes.cdc_envelopes(msgs).count() == 2
+
+
+def test_ts_must_be_a_json_integer(spark):
+    base = envelope("cl_user", "insert", TS, USER)
+    rows = [message(0, base | {"ts": str(TS)}), message(1, base | {"ts": TS + 0.5}), message(2, base | {"ts": -1})]
+    got = {r.offset: r.reason for r in changes.reject_bad_records(frame(spark, rows)).collect()}
+    assert got == {0: "bad envelope", 1: "bad envelope", 2: "bad envelope"}

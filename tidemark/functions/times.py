@@ -45,14 +45,10 @@ def parse_utc_time(text: Column | str) -> Column:
     )
 
 
-def epoch_seconds_text_valid(text: Column | str) -> Column:
-    """True when the text is a whole number of epoch seconds within Spark's timestamp range."""
-    text = _col(text)
-    return (
-        text.isNotNull()
-        & text.rlike(r"^[0-9]{1,12}$")
-        & (text.try_cast("bigint") <= F.lit(MAX_EPOCH_SECONDS))
-    )
+def epoch_seconds_valid(seconds: Column | str) -> Column:
+    """True when a whole number of epoch seconds is within 0 and Spark's last timestamp second."""
+    seconds = _col(seconds)
+    return seconds.isNotNull() & seconds.between(0, MAX_EPOCH_SECONDS)
 
 
 def _floor_to(ts: Column | str, seconds: int) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import epoch_seconds_text_valid, parse_utc_time, utc_date
+from tidemark.functions.times import epoch_seconds_valid, parse_utc_time, utc_date
 from tidemark.schemas import (
     APP_SESSION,
     AUTH_TABLE,
@@ -73,7 +73,7 @@ def parse_changes(messages: DataFrame) -> DataFrame:
         parse_once(value_text, ENVELOPE_SCHEMA),
     )
     envelope_ok = (
-        F.col("table").isNotNull() & F.col("type").isNotNull() & epoch_seconds_text_valid(F.col("ts"))
+        F.col("table").isNotNull() & F.col("type").isNotNull() & epoch_seconds_valid(F.col("ts"))
     )
     df = env.select(
         *MESSAGE_ID,
@@ -83,7 +83,7 @@ def parse_changes(messages: DataFrame) -> DataFrame:
         F.col("table").alias("table_raw"),
         F.lower(F.col("table")).alias("table"),
         F.lower(F.col("type")).alias("operation"),
-        F.when(envelope_ok, F.timestamp_seconds(F.col("ts").try_cast("bigint"))).alias("ts"),
+        F.when(envelope_ok, F.timestamp_seconds(F.col("ts"))).alias("ts"),
         "data",
         F.coalesce(envelope_ok, F.lit(False)).alias("envelope_ok"),
     )

@@ -52,14 +52,14 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-# Envelope members are read as text: a number member comes back as its JSON text and the
-# nested row payload comes back as JSON text, so nothing is lost before validation.
+# Envelope members: text members as text, the nested row payload kept as its JSON text, and
+# ts as a JSON integer (a quoted or fractional ts reads as null and marks a bad envelope).
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("database", T.StringType()),
         T.StructField("table", T.StringType()),
         T.StructField("type", T.StringType()),
-        T.StructField("ts", T.StringType()),
+        T.StructField("ts", T.LongType()),
         T.StructField("data", T.StringType()),
     ]
 )
