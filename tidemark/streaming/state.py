@@ -1,9 +1,11 @@
-"""Per-cohort state functions for ``applyInPandasWithState``.
+"""Per-cohort state for ``transformWithStateInPandas``.
 
 Groups are keyed by (userId, dayNumber), the UTC day as days since the epoch, so the expiry
-instant (the next UTC midnight) is computed without any time zone. Each function reads its
-group's rows chunk by chunk and keeps only a set of event types and the best registration, so
-memory per group stays bounded however many rows a hot user sends in one micro-batch.
+instant (the next UTC midnight) is computed without any time zone. Each processor keeps one
+value per cohort and an event-time timer at the end of the day; when the watermark passes it,
+the timer clears the value. Input rows are read chunk by chunk and reduced to a set of event
+types and the best registration, so memory per group stays bounded however many rows a hot
+user sends in one micro-batch.
 """
 
 from __future__ import annotations
@@ -11,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tidemark.schemas import REGISTRATION
 
 MS_PER_DAY = 86_400_000
 
-# State of a cohort: whether its registration has been seen, that registration's time and
+# A cohort: whether its registration has been seen, that registration's time, position and
 # channel, and the event types already emitted ("seen") or held until it arrives ("pending").
 INDICATOR_STATE_SCHEMA = (
     "registered boolean, regTs timestamp, regPartition int, regOffset bigint, channelId bigint, "
@@ -29,13 +32,10 @@ REGISTRATION_OUTPUT_SCHEMA = (
     "userId bigint, ts timestamp, channelId bigint, partition int, offset bigint, dayNumber bigint"
 )
 
-
-def _expire_at(day_number: int, state) -> None:
-    end_of_day = (int(day_number) + 1) * MS_PER_DAY
-    state.setTimeoutTimestamp(max(end_of_day, state.getCurrentWatermarkMs() + 1))
+EMPTY_COHORT = (False, None, None, None, None, [], [])
 
 
-def _best_registration(chunks: Iterator[pd.DataFrame], types: set[str]) -> pd.Series | None:
+def best_registration(chunks: Iterator[pd.DataFrame], types: set[str]) -> pd.Series | None:
     """Scan a group's chunks: collect event types, return the least (ts, partition, offset) registration."""
     best = None
     for pdf in chunks:
@@ -52,24 +52,18 @@ def _best_registration(chunks: Iterator[pd.DataFrame], types: set[str]) -> pd.Se
     return best
 
 
-def track_cohort(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit each milestone of a (user, day) cohort once, stamped with its registration.
+def _channel(row: pd.Series):
+    return None if pd.isna(row["channelId"]) else int(row["channelId"])
+
+
+def advance(cohort: tuple, types: set[str], best: pd.Series | None) -> tuple[tuple, list[str]]:
+    """One micro-batch of a cohort: the new cohort record and the event types to emit now.
 
-    Event types seen before the registration are kept as pending and released when it arrives;
-    within a micro-batch the registration with the least (ts, partition, offset) wins, and once
-    stored it is never replaced. State is removed when the watermark passes the end of the day.
+    Types seen before the registration stay pending and are released with it; once stored, a
+    registration is never replaced (rows already appended cannot be restamped).
     """
-    user_id, day_number = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    types: set[str] = set()
-    best = _best_registration(chunks, types)
-    if state.exists:
-        registered, reg_ts, reg_part, reg_off, channel, seen, pending = state.get
-        seen, pending = list(seen or []), list(pending or [])
-    else:
-        registered, reg_ts, reg_part, reg_off, channel, seen, pending = False, None, None, None, None, [], []
+    registered, reg_ts, reg_part, reg_off, channel, seen, pending = cohort
+    seen, pending = list(seen or []), list(pending or [])
     emit: list[str] = []
     if registered:
         emit = sorted(types - set(seen))
@@ -77,48 +71,88 @@ def track_cohort(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
     elif best is not None:
         registered = True
         reg_ts, reg_part, reg_off = best["ts"], int(best["partition"]), int(best["offset"])
-        channel = None if pd.isna(best["channelId"]) else int(best["channelId"])
+        channel = _channel(best)
         emit = sorted(types | set(pending))
         seen, pending = emit, []
     else:
         pending = sorted(set(pending) | types)
-    state.update((registered, reg_ts, reg_part, reg_off, channel, seen, pending))
-    _expire_at(day_number, state)
-    if emit:
+    return (registered, reg_ts, reg_part, reg_off, channel, seen, pending), emit
+
+
+def _expire_at_end_of_day(handle, day_number: int, timer_values) -> None:
+    end_of_day = (int(day_number) + 1) * MS_PER_DAY
+    handle.registerTimer(max(end_of_day, timer_values.getCurrentWatermarkInMs() + 1))
+
+
+class CohortTracker(StatefulProcessor):
+    """Per (userId, dayNumber): emit each milestone once, stamped with the cohort's registration."""
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.cohort = handle.getValueState("cohort", INDICATOR_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        user_id, day_number = key
+        types: set[str] = set()
+        best = best_registration(rows, types)
+        if self.cohort.exists():
+            current = tuple(self.cohort.get())
+        else:
+            current = EMPTY_COHORT
+            _expire_at_end_of_day(self.handle, day_number, timerValues)
+        updated, emit = advance(current, types, best)
+        self.cohort.update(updated)
+        if emit:
+            yield pd.DataFrame(
+                {
+                    "userId": [user_id] * len(emit),
+                    "ts": [updated[1]] * len(emit),
+                    "channelId": pd.array([updated[4]] * len(emit), dtype="Int64"),
+                    "eventType": emit,
+                    "dayNumber": [day_number] * len(emit),
+                }
+            )
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.cohort.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
+class FirstRegistration(StatefulProcessor):
+    """Per (userId, dayNumber): emit the first registration once (least (ts, partition, offset) of its batch)."""
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.emitted = handle.getValueState("emitted", REGISTRATION_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        user_id, day_number = key
+        if self.emitted.exists():
+            for _ in rows:
+                pass
+            return
+        best = best_registration(rows, set())
+        if best is None:
+            return
+        self.emitted.update((True,))
+        _expire_at_end_of_day(self.handle, day_number, timerValues)
         yield pd.DataFrame(
             {
-                "userId": [user_id] * len(emit),
-                "ts": [reg_ts] * len(emit),
-                "channelId": pd.array([channel] * len(emit), dtype="Int64"),
-                "eventType": emit,
-                "dayNumber": [day_number] * len(emit),
+                "userId": [user_id],
+                "ts": [best["ts"]],
+                "channelId": pd.array([_channel(best)], dtype="Int64"),
+                "partition": [int(best["partition"])],
+                "offset": [int(best["offset"])],
+                "dayNumber": [day_number],
             }
         )
 
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.emitted.clear()
+        return iter([])
 
-def first_registration(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit a cohort's first registration once: the least (ts, partition, offset) of its batch."""
-    user_id, day_number = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        for _ in chunks:
-            pass
-        return
-    best = _best_registration(chunks, set())
-    if best is None:
-        return
-    state.update((True,))
-    _expire_at(day_number, state)
-    channel = None if pd.isna(best["channelId"]) else int(best["channelId"])
-    yield pd.DataFrame(
-        {
-            "userId": [user_id],
-            "ts": [best["ts"]],
-            "channelId": pd.array([channel], dtype="Int64"),
-            "partition": [int(best["partition"])],
-            "offset": [int(best["offset"])],
-            "dayNumber": [day_number],
-        }
-    )
+    def close(self) -> None:
+        pass
