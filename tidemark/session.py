@@ -49,35 +49,3 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return configure(spark)
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``tidemark`` importable by the Python workers of this application.
-
-    Plans that run Python on executors (the per-cohort state functions) import this package
-    there. Deployments normally pass it with ``--py-files``; this does the same from the
-    driver once per SparkContext by zipping the installed package and calling ``addPyFile``.
-    """
-    import os
-    import tempfile
-    import zipfile
-
-    import tidemark
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(tidemark.__file__))
-    staging = tempfile.mkdtemp(prefix="tidemark-pyfiles-")
-    archive = os.path.join(staging, "tidemark.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
