@@ -1,8 +1,8 @@
 """From raw change messages to validated, typed rows and user events.
 
-Each message value is parsed once into an envelope (members as text, the row payload kept as
-JSON text), and the payload of the three tracked tables is parsed once into a union of their
-members, also as text. Conversions use ``try_cast`` and ``try_make_timestamp`` so that dirty
+Each message value is parsed once into an envelope (text members, ``ts`` as a JSON integer and
+the row payload kept as JSON text), and the payload of the three tracked tables is parsed once
+into a union of their members, all as text so quoted and bare numbers both survive. Conversions use ``try_cast`` and ``try_make_timestamp`` so that dirty
 records become nulls that the validity rules reject, never task failures.
 
 ``parse_changes`` keeps every message (copies included) and carries a ``reason`` column; the
