@@ -109,3 +109,42 @@ j AS (
 )
 SELECT * FROM j WHERE len(changed) > 0
 """
+
+
+def _signed64(hex_text: str) -> str:
+    """DuckDB expression: 16 hex digits of a big-endian two's complement number, as BIGINT."""
+    return (
+        f"(((('0x' || {hex_text})::UBIGINT)::HUGEINT"
+        f" - CASE WHEN left({hex_text}, 1) >= '8' THEN 18446744073709551616 ELSE 0 END)::BIGINT)"
+    )
+
+
+_CELLS = f"""
+WITH c AS (
+  SELECT DISTINCT hex(row_key) AS k, family, qualifier, version, hex(value) AS v
+  FROM indicator_cells
+  WHERE family = 'f' AND qualifier = 'userId' AND octet_length(row_key) >= 16 AND octet_length(value) IN (0, 8)
+), imported AS (
+  SELECT {_signed64("substring(k, 1, 16)")} AS ts,
+         {_signed64("substring(k, 17, 16)")} AS channelId,
+         decode(unhex(substring(k, 33))) AS eventType,
+         CASE WHEN length(v) = 16 THEN {_signed64("v")} END AS userId,
+         version
+  FROM c
+), newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ts, channelId, eventType ORDER BY version DESC) AS rn FROM imported)
+  WHERE rn = 1
+)
+"""
+
+IMPORT_BINARY_TABLE = _CELLS + "SELECT ts, channelId, eventType, userId, version FROM imported"
+
+LATEST_FROM_CELLS = _CELLS + "SELECT ts, channelId, eventType, userId, version FROM newest"
+
+STORE_MINUTE_ROLLUP_JOB = _CELLS + """
+SELECT make_timestamp((n.ts - n.ts % 60) * 1000000) AS ts, d.typename AS channelType, n.eventType, count(*) AS quantity
+FROM newest n JOIN channel_dim d ON d.id = n.channelId
+WHERE n.ts BETWEEN 0 AND 253402300799
+GROUP BY ALL
+"""
