@@ -85,3 +85,19 @@ def date_start(day: Column | str) -> Column:
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Signed difference of two instants in seconds, as a double."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1_000_000.0)
+
+
+def format_utc(ts: Column | str) -> Column:
+    """An instant as 'yyyy-MM-dd HH:mm:ss' UTC text, whatever the session time zone; null stays null."""
+    ts = _col(ts)
+    s = F.unix_seconds(ts)
+    day = F.date_from_unix_date(((s - F.pmod(s, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("int"))
+    second_of_day = F.pmod(s, F.lit(SECONDS_PER_DAY))
+    text = F.format_string(
+        "%s %02d:%02d:%02d",
+        F.date_format(day, "yyyy-MM-dd"),
+        (second_of_day / 3600).cast("int"),
+        (F.pmod(second_of_day, F.lit(3600)) / 60).cast("int"),
+        F.pmod(second_of_day, F.lit(60)).cast("int"),
+    )
+    return F.when(ts.isNotNull(), text)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,18 +182,21 @@ def total_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def busiest_registration_minute_end(events: DataFrame) -> datetime:
-    """End of the minute with the most registrations (one small aggregate row to the driver)."""
+    """End of the minute with the most registrations, as an aware UTC datetime.
+
+    One small aggregate row reaches the driver; the instant travels as epoch seconds so the
+    session time zone plays no part.
+    """
     row = (
         events.where(F.col("eventType") == F.lit(REGISTRATION))
         .groupBy(minute_start(F.col("ts")).alias("m"))
         .count()
         .orderBy(F.desc("count"), "m")
-        .select((F.col("m") + F.expr("INTERVAL 1 MINUTE")).alias("end"))
+        .select((F.unix_seconds(F.col("m")) + 60).alias("end"))
         .first()
     )
-    if row is None:
-        return datetime(1970, 1, 1)
-    return row["end"]
+    seconds = 0 if row is None else row["end"]
+    return datetime.fromtimestamp(seconds, tz=timezone.utc)
 
 
 def daily_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
