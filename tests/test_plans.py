@@ -48,3 +48,11 @@ def test_top_versions_are_limited_before_the_shuffle(spark, small):
 def test_snapshot_diff_is_one_aggregation(spark, small):
     p = plan(V.snapshot_diff(read_table(spark, small, "auth_versions"), 1, 2))
     assert p.count("Exchange hashpartitioning") == 1
+
+
+def test_key_list_joins_are_equi_joins(spark, small):
+    from tidemark.plans import versioned
+
+    for df in (versioned.key_lookup(spark, small), versioned.key_set_difference(spark, small)):
+        p = plan(df)
+        assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
