@@ -50,7 +50,11 @@ def merge_into(current: DataFrame, rows: DataFrame, key: str, columns: Sequence[
 
 
 def write_mirror(df: DataFrame, path: str) -> None:
-    """Write a mirror's content as the table's new current version (overwrite)."""
+    """Write a mirror's content as the table's new current version.
+
+    Replacing the table is the upsert itself, so this overwrites ``path``; ``df`` must not be
+    read from ``path`` (merge into a staged copy first, as ``merge_into`` callers do).
+    """
     df.write.mode("overwrite").parquet(path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +48,12 @@ def change_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.change_kinds(read_messages(spark, tables_dir))
 
 
-def reject_bad_records(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+def reject_bad_records(
+    spark: SparkSession, tables_dir: str, quarantine: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Write unreadable messages with their reasons to a quarantine table and return it."""
     path = quarantine or os.path.join(new_run_dir(spark, "reject_bad_records"), "quarantine")
-    changes.reject_bad_records(read_messages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    changes.reject_bad_records(read_messages(spark, tables_dir)).write.mode(mode).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -260,8 +263,8 @@ def _mirror_table(spark: SparkSession, job: str, rows: DataFrame, key: str, colu
         current = None
     if current is not None:
         merged = mirrors.merge_into(current, rows, key, columns)
-        staged = path + ".next"
-        mirrors.write_mirror(merged, staged)
+        staged = f"{path}.next-{uuid.uuid4().hex}"
+        merged.write.parquet(staged)
         merged = spark.read.parquet(staged)
         mirrors.write_mirror(merged, path)
     else:

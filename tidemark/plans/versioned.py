@@ -96,12 +96,14 @@ def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.version_history(_log(spark, tables_dir))
 
 
-def last_versions(spark: SparkSession, tables_dir: str, n: int = 1, rewrite_to: str | None = None) -> DataFrame:
+def last_versions(
+    spark: SparkSession, tables_dir: str, n: int = 1, rewrite_to: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """The newest n versions of every cell; with ``rewrite_to``, also store them as a retained log."""
     kept = V.last_versions(_log(spark, tables_dir), n)
     if rewrite_to is None:
         return kept
-    rewrite_log(kept, rewrite_to, mode="overwrite")
+    rewrite_log(kept, rewrite_to, mode=mode)
     return read_log(spark, rewrite_to)
 
 
@@ -159,11 +161,13 @@ def rows_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.rows_to_cells(_log(spark, tables_dir))
 
 
-def export_binary_table(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+def export_binary_table(
+    spark: SparkSession, tables_dir: str, rejects: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """The table as binary keyed cells; writes with a null key part are set aside in ``rejects``."""
     log = _log(spark, tables_dir)
     path = rejects or os.path.join(new_run_dir(spark, "export_binary_table"), "rejects")
-    C.export_rejects(log).write.mode("overwrite").parquet(path)
+    C.export_rejects(log).write.mode(mode).parquet(path)
     return C.export_binary_table(log)
 
 
@@ -174,11 +178,13 @@ def cells_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.cells_to_rows(C.rows_to_cells(log), types)
 
 
-def import_binary_table(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+def import_binary_table(
+    spark: SparkSession, tables_dir: str, rejects: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Typed rows of the indicator store's cell dump; cells that do not fit are set aside with a reason."""
     cells = read_table(spark, tables_dir, "indicator_cells")
     path = rejects or os.path.join(new_run_dir(spark, "import_binary_table"), "rejects")
-    C.import_rejects(cells).write.mode("overwrite").parquet(path)
+    C.import_rejects(cells).write.mode(mode).parquet(path)
     return C.import_binary_table(cells)
 
 
