@@ -6,7 +6,7 @@ into a union of their members, all as text so quoted and bare numbers both survi
 records become nulls that the validity rules reject, never task failures.
 
 ``parse_changes`` keeps every message (copies included) and carries a ``reason`` column; the
-public operators below pick from it. Operators whose contract is one row per message dedup on
+public operators below pick from it. Operators that return one row per message dedup on
 the message identity after projecting to narrow columns, so the shuffle moves little data.
 """
 
@@ -63,7 +63,7 @@ def parse_changes(messages: DataFrame) -> DataFrame:
     Output columns: the message identity, ``msg_time`` (message timestamp), ``value_text``,
     envelope members (``database``, ``table_raw``, ``table`` and ``operation`` in lower case,
     ``ts``, ``data``), typed payload members and ``reason`` (null for readable messages).
-    Copies of a message stay; callers dedup where their contract counts messages.
+    Copies of a message stay; callers that count messages dedup on the message identity.
     """
     value_text = F.col("value").cast("string")
     env = messages.select(
