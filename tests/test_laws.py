@@ -230,3 +230,12 @@ def test_keyed_stream_upsert_equals_batch_upsert(spark, tables):
     streamed = streams.keyed_stream_upsert(spark, tables)
     batch = versioned.keyed_upsert(spark, tables)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_cohort_retention_laws(spark, tables):
+    rows = changelog.cohort_retention(spark, tables).collect()
+    groups = {}
+    for r in rows:
+        assert 0 <= r.returned <= r.registrants and 0.0 <= r.rate <= 1.0
+        groups.setdefault((r.day, r.channelType), set()).add(r.dayOffset)
+    assert groups and all(offsets == set(range(1, 8)) for offsets in groups.values())
