@@ -19,7 +19,7 @@ from tidemark.sources.tables import read_table
 
 PREFIXES = (1 << 30, 6, 5, 4)
 FOLDS, HELD_OUT = 5, 0
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 1000
 CLEAN_WEIGHT = 8.0
 MAX_EVIDENCE = 30.0
 
@@ -110,12 +110,18 @@ def train(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, steps: int = 2
     rows = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     parts = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64("text")).limit(per_class).toPandas() for k in (0, 1)]
     texts, toxic = [t for p in parts for t in p.text], np.concatenate([p.toxic.to_numpy(int) for p in parts])
-    words = Words(pa.array(texts, pa.string()), blank=False)
-    hashes, document = _feature_hashes(words), np.repeat(np.arange(len(texts)), words.counts)
+    hashes, counts = [np.zeros((0, len(PREFIXES)), np.uint64)], [np.zeros(0, np.int64)]
+    for part in slices([pa.record_batch([pa.array(texts, pa.string())], ["text"])]):
+        words = Words(part.column("text"), blank=False)
+        hashes.append(_feature_hashes(words))
+        counts.append(words.counts)
+    hashes, counts = np.concatenate(hashes), np.concatenate(counts)
+    first, document = np.concatenate([[0], np.cumsum(counts)]), np.repeat(np.arange(len(texts)), counts)
 
     known, at = np.unique(hashes, return_inverse=True)
-    at = at.reshape(hashes.shape)
+    at = at.reshape(hashes.shape).astype(np.int32)
     before = np.concatenate([[np.uint64(0)], hashes[:-1, 0]]) if len(hashes) else hashes[:, 0]
+    del hashes
     _, context = np.unique(before, return_inverse=True)
     size = int(context.max(initial=0)) + 1
     seen = []
@@ -134,7 +140,7 @@ def train(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, steps: int = 2
         following = np.flatnonzero(np.diff(document) == 0)
         for _ in range(steps):
             evidence = weights[slot].sum(axis=1) + bias
-            ahead, behind = _chain_odds(evidence, words.first, moves)
+            ahead, behind = _chain_odds(evidence, first, moves)
             odds = ahead * behind
             wrong = label - odds / (1 + odds)
             after = np.exp(np.clip(evidence[following + 1], -MAX_EVIDENCE, MAX_EVIDENCE)) * behind[following + 1]
@@ -150,8 +156,9 @@ def train(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, steps: int = 2
             weights[-1] = 0.0
     model = ToxicityModel(known[kept], weights, float(bias), moves, np.array([-5.0, 0, 0, 0]))
     if label.any() and (toxic == 0).any():
-        p = _word_probabilities(words, model)
-        model.document = _fit_logistic(_document_facts(p, words.first), toxic)
+        ahead, behind = _chain_odds(weights[slot].sum(axis=1) + bias, first, moves)
+        odds = ahead * behind
+        model.document = _fit_logistic(_document_facts(odds / (1 + odds), first), toxic)
     return model
 
 
