@@ -17,13 +17,13 @@ from tidemark.llm.decontamination import remove_passages
 from tidemark.llm.line_duplicates import drop_repeated_lines
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack_documents
-from tidemark.llm.toxicity import labelled_documents, score, train
+from tidemark.llm.toxicity import score, train, training_labels
 from tidemark.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the model trained on the labelled ones finds toxic; texts stay as they are."""
-    model = train(labelled_documents(docs, read_table(spark, tables_dir, "labels")))
+    model = train(docs, training_labels(read_table(spark, tables_dir, "labels")))
     return score(docs, model).where("predicted = 0").select(*docs.columns)
 
 

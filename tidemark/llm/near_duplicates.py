@@ -131,10 +131,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = linked(members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
     groups = component_ids(links)
     group = F.coalesce("component_id", "doc_id")
-    grouped = stage(members.join(groups, members.doc_id == groups.id, "left").select("band", "key", "doc_id", "hub", group.alias("g")), "grouped")
+    grouped = stage(members.join(groups, members.doc_id == groups.id, "left").select("band", "key", "doc_id", "hub", "n_shingles", group.alias("g")), "grouped")
     hubs = grouped.where("doc_id = hub").select("band", "key", F.col("g").alias("hub_group"))
-    apart = stage(grouped.join(hubs, ["band", "key"]).where("g <> hub_group").select("band", "key", F.col("doc_id").alias("other"), F.col("g").alias("h")), "apart")
-    rest = grouped.join(apart, ["band", "key"]).where("g <> h AND doc_id <> hub")
+    apart = stage(grouped.join(hubs, ["band", "key"]).where("g <> hub_group").select("band", "key", F.col("doc_id").alias("other"), F.col("g").alias("h"), F.col("n_shingles").alias("size")), "apart")
+    alike = f"100 * least(n_shingles, size) >= {percent} * greatest(n_shingles, size)"
+    rest = grouped.join(apart, ["band", "key"]).where("g <> h AND doc_id <> hub").where(alike)
     more = linked(rest.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")))
     final = component_ids(links.union(more)).withColumnRenamed("id", "class_id")
     return classed.join(final, "class_id", "left").select(

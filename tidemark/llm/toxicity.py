@@ -98,17 +98,20 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarr
     return w
 
 
-def train(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, steps: int = 25) -> ToxicityModel:
-    """Fit the chain on up to ``per_class`` toxic and as many clean documents (columns text, toxic).
+def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, steps: int = 25) -> ToxicityModel:
+    """Fit the chain on up to ``per_class`` toxic and as many clean documents.
 
-    The sample is the only bound: its documents are taken in hash order of their text. Words of
+    ``labels`` (doc_id, toxic) marks rows of ``docs`` (doc_id, text). The sample is the only bound:
+    its documents are taken in hash order of their ids, and only their texts move. Words of
     toxic documents are labelled toxic if one of their features follows clearly more different words
     in toxic than in clean documents (three standard deviations and four times as many), so a
     passage copied into many documents counts once. Only such features carry weight. Without rows
     of both classes nothing is toxic.
     """
-    rows = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    parts = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64("text")).limit(per_class).toPandas() for k in (0, 1)]
+    marks = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    picked = [marks.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).limit(per_class) for k in (0, 1)]
+    rows = docs.where("text IS NOT NULL").select("doc_id", "text")
+    parts = [rows.join(F.broadcast(own), "doc_id").select("text", "toxic").toPandas() for own in picked]
     texts, toxic = [t for p in parts for t in p.text], np.concatenate([p.toxic.to_numpy(int) for p in parts])
     hashes, counts = [np.zeros((0, len(PREFIXES)), np.uint64)], [np.zeros(0, np.int64)]
     for part in slices([pa.record_batch([pa.array(texts, pa.string())], ["text"])]):
@@ -200,15 +203,14 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return kept.mapInArrow(tag, schema)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts and labels of the labelled documents outside the held-out fifth."""
-    marks = labels.select("doc_id", "toxic").where(fold("doc_id", FOLDS) != HELD_OUT)
-    return docs.select("doc_id", "text").join(marks, "doc_id").select("text", "toxic")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Labels of documents outside the held-out fifth."""
+    return labels.where(fold("doc_id", FOLDS) != HELD_OUT)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents outside the held-out fifth."""
     docs = read_table(spark, tables_dir, "documents")
-    model = train(labelled_documents(docs, read_table(spark, tables_dir, "labels")))
+    model = train(docs, training_labels(read_table(spark, tables_dir, "labels")))
     rows = docs.select("doc_id", (fold("doc_id", FOLDS) == HELD_OUT).alias("held_out"), "text")
     return score(rows, model).drop("text")
