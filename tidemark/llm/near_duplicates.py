@@ -16,6 +16,7 @@ from tidemark.sources.tables import read_table
 
 BANDS, ROWS = 25, 5
 BITS = 4  # bits kept of each minimum; 16 of them fill one signature word
+HUB_TURNS = 3
 SURE = 5  # a true pair is missed if its estimate lies this many standard deviations low
 
 
@@ -104,8 +105,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     in common. Null and empty texts have no shingles and link with nothing. ``doc_id`` must be unique.
 
     Equal sets are joined by fingerprint first. In each band's bucket every document is compared
-    with the bucket's smallest id; then documents of a bucket that are still in different
-    components are compared with each other, so large groups never give all their pairs.
+    with one hub of another component, a different one in each of ``HUB_TURNS`` turns, so large
+    groups merge without giving all their pairs. Documents of a bucket that are still in different
+    components after that are compared with each other, so no link is lost.
     """
     signed = stage(signatures(docs, words), "signatures")
     same = ["n_shingles", "print_a", "print_b"]
@@ -115,8 +117,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     single = classed.where("n_shingles > 0 AND doc_id = class_id")
     rows = single.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    shared = rows.groupBy("band", "key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stage(rows.join(stage(shared, "buckets"), ["band", "key"]), "members")
+    shared = stage(rows.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "buckets")
+    members = stage(rows.join(shared, ["band", "key"]), "members")
     limit = 0.01 * percent
     least = limit - SURE * (limit * (1 - limit) / (BANDS * ROWS)) ** 0.5
     bits = single.select("doc_id", "bits", "n_shingles")
@@ -128,15 +130,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         near = stage(near.where(fits & (estimated_similarity("bits_a", "bits_b") >= least)).select("a", "b"), "pairs")
         return stage(_confirm(near, docs, words, percent), "links")
 
-    links = linked(members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
-    groups = component_ids(links)
-    group = F.coalesce("component_id", "doc_id")
-    grouped = stage(members.join(groups, members.doc_id == groups.id, "left").select("band", "key", "doc_id", "hub", "n_shingles", group.alias("g")), "grouped")
-    hubs = grouped.where("doc_id = hub").select("band", "key", F.col("g").alias("hub_group"))
-    apart = stage(grouped.join(hubs, ["band", "key"]).where("g <> hub_group").select("band", "key", F.col("doc_id").alias("other"), F.col("g").alias("h"), F.col("n_shingles").alias("size")), "apart")
-    alike = f"100 * least(n_shingles, size) >= {percent} * greatest(n_shingles, size)"
-    rest = grouped.join(apart, ["band", "key"]).where("g <> h AND doc_id <> hub").where(alike)
-    more = linked(rest.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")))
+    def in_groups(links: DataFrame | None) -> DataFrame:
+        if links is None:
+            return members.withColumn("g", F.col("doc_id"))
+        groups = component_ids(links)
+        known = members.join(groups, members.doc_id == groups.id, "left")
+        return stage(known.select(*members.columns, F.coalesce("component_id", "doc_id").alias("g")), "grouped")
+
+    alike = f"g <> h AND 100 * least(n_shingles, size) >= {percent} * greatest(n_shingles, size)"
+    pair = (F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+    links, grouped = None, in_groups(None)
+    for turn in range(HUB_TURNS):
+        chosen = F.min_by(F.struct("doc_id", "g", "n_shingles"), F.xxhash64("doc_id", F.lit(turn))).alias("hub")
+        hubs = stage(grouped.groupBy("band", "key").agg(chosen), "hubs")
+        hubs = hubs.select("band", "key", F.col("hub.doc_id").alias("other"), F.col("hub.g").alias("h"), F.col("hub.n_shingles").alias("size"))
+        found = linked(grouped.join(hubs, ["band", "key"]).where(alike).select(*pair))
+        links = found if links is None else links.union(found)
+        grouped = in_groups(links)
+    mixed = grouped.groupBy("band", "key").agg(F.min("g").alias("low"), F.max("g").alias("high"), F.mode("g").alias("main")).where("low <> high")
+    left = stage(grouped.join(stage(mixed, "mixed-buckets"), ["band", "key"]).select(*grouped.columns, "main"), "unresolved")
+    apart = left.where("g <> main").select("band", "key", F.col("doc_id").alias("other"), F.col("g").alias("h"), F.col("n_shingles").alias("size"))
+    more = linked(left.join(apart, ["band", "key"]).where(alike).select(*pair))
     final = component_ids(links.union(more)).withColumnRenamed("id", "class_id")
     return classed.join(final, "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id"),

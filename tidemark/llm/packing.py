@@ -25,6 +25,7 @@ from tidemark.sources.tables import read_table
 LENGTH, SEGMENTS = 2048, 256
 END_OF_DOCUMENT = 1
 CACHED_PIECES = 400_000
+_BLANKS = re.compile(r" \s|\s $| $")
 _WORD_START = re.compile(r" (?=\S)")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -55,7 +56,7 @@ class ByteTokenizer:
         """Little-endian unsigned 32-bit ids, without added special tokens."""
         if any(mark in text for mark in self.special):
             return array("I", self.exact.encode(text, add_special_tokens=False).ids).tobytes()
-        first, *rest = _WORD_START.split(text)
+        first, *rest = _WORD_START.split(text) if _BLANKS.search(text) else text.split(" ")
         return array("I", self.fast.encode_ordinary(first)).tobytes() + b"".join(map(self.pieces.__getitem__, rest))
 
 
@@ -95,7 +96,16 @@ class Packer:
 
     def fill(self, last: bool) -> Iterator[tuple[int, int, int, int, int]]:
         """Pieces (key, start, length, sequence, offset); all that wait if ``last``, else whole sequences."""
-        alive = np.ones(len(self.keys), bool)
+        size = int(self.limits[0])
+        if self.cut and self.limits[2] >= size:  # a long document fills whole sequences by itself
+            for k in np.flatnonzero(self.needs[:, 0] >= size):
+                whole = int(self.needs[k, 0]) // size
+                for _ in range(whole):
+                    yield int(self.keys[k]), int(self.starts[k]), size, self.sequence, 0
+                    self.starts[k] += size
+                    self.sequence += 1
+                self.needs[k] -= (whole * size, 0, min(self.needs[k, 2], whole * size))
+        alive = self.needs[:, 0] > 0
         waiting = self.needs[:, 0].sum()
         while alive.any() and (last or waiting >= 4 * self.limits[0]):
             limits = self.limits.copy()
@@ -103,9 +113,9 @@ class Packer:
                 limits[0] = 1 << (int(waiting).bit_length() - 1)
             room, offset = limits.copy(), 0
             while (room >= 1).all() and alive.any():
-                fits = np.flatnonzero(alive & (self.needs <= room).all(axis=1))
+                fits = np.flatnonzero(alive & (self.needs[:, 0] <= room[0]) & (self.needs[:, 2] <= room[2]))
                 if len(fits):
-                    k = fits[np.argmax(self.needs[fits] / self.limits @ (room / self.limits))]
+                    k = fits[np.argmax(self.needs[fits] @ (room / self.limits**2))]
                     length = int(self.needs[k, 0])
                     alive[k] = False
                 elif self.cut:
