@@ -24,13 +24,13 @@ BLOCK_BYTES = 32 << 20
 
 
 class FMIndex:
-    """FM-index over strings of numbers, laid end to end with a 0 after each."""
+    """FM-index over strings of numbers up to ``largest``, laid end to end with a 0 after each."""
 
-    def __init__(self, symbols: np.ndarray) -> None:
+    def __init__(self, symbols: np.ndarray, largest: int) -> None:
         n = len(symbols)
         order = _sort_suffixes(symbols)
         before = np.roll(symbols, 1)[order]
-        self.bits = max(1, int(symbols.max(initial=0)).bit_length())
+        self.bits = max(1, largest.bit_length())
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(symbols, minlength=(1 << self.bits) + 1))])
         # Walks stop at the start of a string at the latest, so they never cross a separator.
         sampled = (order % SAMPLE_EVERY == 0) | (before == 0)
@@ -134,7 +134,7 @@ def _hits(part: pa.RecordBatch, model: dict) -> tuple[Words, np.ndarray, np.ndar
     first = np.concatenate([[0], np.cumsum(sizes + 1)])
     place = np.arange(first[-1]) - np.repeat(first[:-1] - starts, sizes + 1)
     text = np.where(np.arange(first[-1]) == np.repeat(first[1:] - 1, sizes + 1), 0, symbols[np.minimum(place, len(symbols) - 1)])
-    index = FMIndex(text)
+    index = FMIndex(text, len(known))
     found, lengths, items = [], [], []
     for phrases, owners in model["phrases"]:
         low, high = index.search(phrases)
