@@ -125,14 +125,9 @@ def key_range_scan(
 ) -> DataFrame:
     """Current rows in a user-id range with an optional item-code prefix.
 
-    With no bounds given, the range excludes the smallest and the greatest user id, which
-    exercises both bounds (inclusive low, exclusive high) over the whole table.
+    The low bound is inclusive, the high one exclusive; an absent bound or prefix limits nothing.
     """
-    log = _log(spark, tables_dir)
-    if lo is None and hi is None:
-        row = log.agg(F.min("user_id").alias("a"), F.max("user_id").alias("b")).first()
-        lo, hi = int(row["a"] or 0) + 1, int(row["b"] or 0)
-    return V.key_range_scan(log, lo, hi, prefix)
+    return V.key_range_scan(_log(spark, tables_dir), lo, hi, prefix)
 
 
 def value_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,10 +77,7 @@ KEY_LOOKUP = f"SELECT * FROM ({LATEST_SNAPSHOT}) s WHERE {_named('watchlist')}"
 
 KEY_SET_DIFFERENCE = f"SELECT * FROM ({LATEST_SNAPSHOT}) s WHERE {_named('watchlist')} AND NOT {_named('optout')}"
 
-KEY_RANGE_SCAN = _resolve(
-    "SELECT * FROM auth_versions",
-    "user_id >= (SELECT min(user_id) + 1 FROM auth_versions) AND user_id < (SELECT max(user_id) FROM auth_versions)",
-)
+KEY_RANGE_SCAN = LATEST_SNAPSHOT
 
 VALUE_FILTER = f"""
 SELECT * FROM ({LATEST_SNAPSHOT}) s
