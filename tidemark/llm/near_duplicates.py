@@ -16,7 +16,7 @@ from tidemark.sources.tables import read_table
 
 BANDS, ROWS = 25, 5
 BITS = 4  # bits kept of each minimum; 16 of them fill one signature word
-HUB_TURNS = 3
+HUB_TURNS = 2
 SURE = 5  # a true pair is missed if its estimate lies this many standard deviations low
 
 
@@ -105,7 +105,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     in common. Null and empty texts have no shingles and link with nothing. ``doc_id`` must be unique.
 
     Equal sets are joined by fingerprint first. In each band's bucket every document is compared
-    with one hub of another component, a different one in each of ``HUB_TURNS`` turns, so large
+    with one hub of another component, a different one in each of up to ``HUB_TURNS`` turns, so large
     groups merge without giving all their pairs. Documents of a bucket that are still in different
     components after that are compared with each other, so no link is lost.
     """
@@ -146,12 +146,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         hubs = hubs.select("band", "key", F.col("hub.doc_id").alias("other"), F.col("hub.g").alias("h"), F.col("hub.n_shingles").alias("size"))
         found = linked(grouped.join(hubs, ["band", "key"]).where(alike).select(*pair))
         links = found if links is None else links.union(found)
+        if found.isEmpty():
+            break
         grouped = in_groups(links)
     mixed = grouped.groupBy("band", "key").agg(F.min("g").alias("low"), F.max("g").alias("high"), F.mode("g").alias("main")).where("low <> high")
     left = stage(grouped.join(stage(mixed, "mixed-buckets"), ["band", "key"]).select(*grouped.columns, "main"), "unresolved")
     apart = left.where("g <> main").select("band", "key", F.col("doc_id").alias("other"), F.col("g").alias("h"), F.col("n_shingles").alias("size"))
-    more = linked(left.join(apart, ["band", "key"]).where(alike).select(*pair))
-    final = component_ids(links.union(more)).withColumnRenamed("id", "class_id")
+    if not left.isEmpty():
+        links = links.union(linked(left.join(apart, ["band", "key"]).where(alike).select(*pair)))
+    final = component_ids(links).withColumnRenamed("id", "class_id")
     return classed.join(final, "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id"),
         (F.col("doc_id") == F.coalesce("component_id", "class_id")).alias("kept"),
