@@ -17,7 +17,7 @@ from tidemark.sources.tables import read_table
 BANDS, ROWS = 25, 5
 BITS = 4  # bits kept of each minimum; 16 of them fill one signature word
 HUB_TURNS = 2
-SURE = 5  # a true pair is missed if its estimate lies this many standard deviations low
+SURE = 4  # a true pair is missed if its estimate lies this many standard deviations low
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -77,25 +77,38 @@ def estimated_similarity(a: str, b: str) -> Column:
     return (same - chance) / (1 - chance)
 
 
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """Per row (doc_id, text): the sorted 64-bit hashes of its distinct shingles, as bytes."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            hashes, first = shingles(Words(part.column("text")), words)
+            sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+    return docs.select("doc_id", "text").mapInArrow(gather, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles binary")
+
+
 def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (a, b) whose whole shingle sets have at least ``percent`` % of their union in common."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text_a"):
-            left, right = (shingles(Words(part.column(c)), words) for c in ("text_a", "text_b"))
+        for part in batches:
             keep = []
-            for k in range(part.num_rows):
-                a, b = (np.unique(h[f[k] : f[k + 1]]) for h, f in (left, right))
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
+            for left, right in zip(part.column("set_a"), part.column("set_b"), strict=True):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
+                both = np.concatenate([a, b])
+                both.sort(kind="stable")
+                common = np.count_nonzero(both[1:] == both[:-1])
+                keep.append(100 * common >= percent * (len(both) - common))
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-    texts = stage(docs.select("doc_id", "text").join(ids, "doc_id"), "candidate-texts")
-    with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    sets = stage(shingle_sets(docs.select("doc_id", "text").join(ids, "doc_id"), words), "candidate-sets")
+    with_a = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+    both = with_a.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
+    return both.select("a", "b", "set_a", "set_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
