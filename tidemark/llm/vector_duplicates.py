@@ -2,8 +2,9 @@
 
 A vector is turned by random signs and fast Hadamard transforms; its hash is the axis it then lies
 closest to. A table's key joins two such hashes, and a vector also enters the buckets of its
-second-best axes. Buckets are compared in blocks of bounded size, in double precision. A bucket
-yields link counts and a spanning forest, never its pairs.
+second-best axes. Equal vectors are compared once, for all of them. Buckets are compared in blocks
+of bounded size, in double precision. A bucket yields link counts and a spanning forest, never its
+pairs.
 """
 
 from __future__ import annotations
@@ -62,8 +63,8 @@ def bucket_keys(unit: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
-def _bucket_rows(vectors: DataFrame) -> DataFrame:
-    """(vec_id, key, keys, unit) for every bucket a usable vector enters."""
+def _bucketed(vectors: DataFrame) -> DataFrame:
+    """(vec_id, keys, unit) for every usable vector: its buckets and its direction."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,12 +83,11 @@ def _bucket_rows(vectors: DataFrame) -> DataFrame:
                         continue
                     keys = bucket_keys(x)
                     own = part.column("vec_id").take(pa.array(np.array(ids)[good]))
-                    for k in range(keys.shape[1]):
-                        blobs = [pa.array([row.tobytes() for row in m], pa.binary()) for m in (keys, x)]
-                        yield pa.RecordBatch.from_arrays([own, pa.array(keys[:, k].astype(np.int64)), *blobs], ["vec_id", "key", "keys", "unit"])
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * keys.shape[1], pa.int32()), pa.array(keys.ravel().view(np.int64)))
+                    yield pa.RecordBatch.from_arrays([own, lists, pa.array([row.tobytes() for row in x], pa.binary())], ["vec_id", "keys", "unit"])
 
     kind = vectors.schema["vec_id"].dataType.simpleString()
-    return vectors.select("vec_id", "embedding").mapInArrow(place, f"vec_id {kind}, key bigint, keys binary, unit binary")
+    return vectors.select("vec_id", "embedding").mapInArrow(place, f"vec_id {kind}, keys array<bigint>, unit binary")
 
 
 def _first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -99,10 +99,10 @@ def _first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def _links(ids: np.ndarray, side: np.ndarray, keys: np.ndarray, unit: np.ndarray, key: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def _links(ids: np.ndarray, copies: np.ndarray, side: np.ndarray, keys: np.ndarray, unit: np.ndarray, key: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Link counts of a block's vectors and, for each, the smallest id it reaches inside the block.
 
-    A link that several buckets show is counted in the one with the smallest key. Blocks of two
+    A vector counts for all its ``copies``. A link that several buckets show is counted in the one with the smallest key. Blocks of two
     sides compare only across them.
     """
     counts, label = np.zeros(len(ids), np.int64), ids.copy()
@@ -118,7 +118,8 @@ def _links(ids: np.ndarray, side: np.ndarray, keys: np.ndarray, unit: np.ndarray
         right.append(b)
         for at in range(0, len(a), 1 << 16):
             p, q = a[at : at + (1 << 16)], b[at : at + (1 << 16)]
-            counts += np.bincount(p[_first_shared(keys[p], keys[q]) == np.uint64(key)], minlength=len(ids))
+            here = _first_shared(keys[p], keys[q]) == np.uint64(key)
+            counts += np.bincount(p[here], copies[q[here]], minlength=len(ids)).astype(np.int64)
     a, b = np.concatenate(left), np.concatenate(right)
     while len(a):
         before = label.copy()
@@ -135,16 +136,23 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     those with null or non-finite components, link with nothing; vectors of different length are
     not compared. ``vec_id`` must be unique.
     """
-    rows = stage(_bucket_rows(vectors), "vector-buckets")
-    sizes = stage(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    placed = stage(_bucketed(vectors), "vectors")
+    prints = placed.select("vec_id", F.xxhash64("unit").alias("h1"), F.xxhash64(F.lit(1), "unit").alias("h2"))
+    classes = stage(prints.groupBy("h1", "h2").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")), "vector-classes")
+    single = stage(placed.join(classes.select(F.col("class_id").alias("vec_id"), "copies"), "vec_id"), "distinct-vectors")
+
+    # Buckets are chosen on ids and keys alone; only then does a vector travel to each of its own.
+    keyed = single.select("vec_id", F.explode("keys").alias("key"))
+    sizes = stage(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
+    place = F.struct("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
+    places = keyed.join(sizes, "key").groupBy("vec_id").agg(F.collect_list(place).alias("places"))
     own = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
     # A large bucket is dealt into parts; every two of them meet in a block.
     blocks = (
-        rows.join(sizes, "key").withColumn("parts", parts).withColumn("own", own)
+        single.join(places, "vec_id").select("vec_id", "copies", "keys", "unit", F.inline("places")).withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-        .select("key", "low", "high", (F.col("own") != F.col("low")).alias("side"), "vec_id", "keys", "unit")
+        .select("key", "low", "high", (F.col("own") != F.col("low")).alias("side"), "vec_id", "copies", "keys", "unit")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,14 +170,14 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     def solve(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
         if not table.num_rows:
             return
-        ids, key, side = (table.column(c).to_numpy() for c in ("vec_id", "key", "side"))
-        keys, unit = table.column("keys").to_pylist(), table.column("unit").to_pylist()
+        ids, copies, key, side = (table.column(c).to_numpy() for c in ("vec_id", "copies", "key", "side"))
+        keys = table.column("keys").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+        unit = table.column("unit").to_pylist()
         out = []
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)], strict=True):
             if b - a > 1:
-                own_keys = np.frombuffer(b"".join(keys[a:b]), np.uint64).reshape(b - a, -1)
                 x = np.frombuffer(b"".join(unit[a:b])).reshape(b - a, -1)
-                counts, label = _links(ids[a:b], side[a:b], own_keys, x, int(key[a]) & 0xFFFFFFFFFFFFFFFF, cosine)
+                counts, label = _links(ids[a:b], copies[a:b], side[a:b], keys[a:b], x, int(key[a]) & 0xFFFFFFFFFFFFFFFF, cosine)
                 found = (counts > 0) | (label != ids[a:b])
                 out.append((ids[a:b][found], counts[found], label[found]))
         if out:
@@ -177,10 +185,13 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
 
     ordered = blocks.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
     found = stage(ordered.mapInArrow(compare, "vec_id bigint, n bigint, least bigint"), "vector-links")
-    counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    groups = component_ids(found.select(F.col("vec_id").alias("a"), F.col("least").alias("b"))).withColumnRenamed("id", "vec_id")
+    counts = found.groupBy(F.col("vec_id").alias("class_id")).agg(F.sum("n").alias("n"))
+    groups = component_ids(found.select(F.col("vec_id").alias("a"), F.col("least").alias("b"))).withColumnRenamed("id", "class_id")
+    linked = classes.join(counts, "class_id", "left").join(groups, "class_id", "left").where("copies > 1 OR n > 0")
+    links = (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    linked = stage(linked.select("h1", "h2", links, F.coalesce("component_id", "class_id").alias("component_id")), "linked-classes")
     component = F.coalesce("component_id", "vec_id")
-    return vectors.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left").select(
+    return vectors.select("vec_id").join(prints.join(linked, ["h1", "h2"]), "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")
     )
 
