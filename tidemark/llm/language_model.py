@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import BASE, Words, fold, mix, slices, stage
 from tidemark.sources.tables import read_table
 
-CHUNK_BYTES, SHARD_BYTES, FLUSH_TOKENS = 32 << 20, 16 << 20, 5_000_000
+CHUNK_BYTES, SHARD_BYTES, FLUSH_TOKENS = 16 << 20, 16 << 20, 3_000_000
 FREQUENCIES = 16  # context-frequency buckets, by powers of two
 GRID = 10  # histogram cells per power of ten
 FOLDS, HELD_OUT = 10, 0
@@ -38,6 +38,14 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return unigrams, mix(before * np.uint64(BASE) + unigrams), before, first
 
 
+def _sliced_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``_tokens`` of a whole chunk, made from a few MB of text at a time: hashing takes many times a text's size."""
+    parts = [_tokens(p.column("text")) for p in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))] or [_tokens(texts)]
+    begin = np.cumsum([0, *(len(p[0]) for p in parts)])
+    first = np.concatenate([[0], *(p[3][1:] + b for p, b in zip(parts, begin[:-1], strict=True))])
+    return *(np.concatenate([p[k] for p in parts]) for k in range(3)), first
+
+
 def _planes(values: np.ndarray) -> bytes:
     """Bytes of equal weight side by side, which compress well if values are small."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
@@ -109,7 +117,7 @@ def _gather_counts(docs: DataFrame, shards: int) -> DataFrame:
 
 def _chunk_counts(texts: pa.Array, answers: pa.Table) -> tuple[np.ndarray, ...]:
     """Per token of a chunk: its count, its bigram's and its context's; and where texts begin."""
-    unigrams, bigrams, before, first = _tokens(texts)
+    unigrams, bigrams, before, first = _sliced_tokens(texts)
     found = []
     rows = sorted(zip(answers.column("n").to_pylist(), answers.column("shard").to_pylist(), answers.column("counts").to_pylist(), strict=True))
     for n, grams in ((1, unigrams), (2, bigrams)):
