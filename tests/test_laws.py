@@ -191,13 +191,16 @@ def test_mirror_upsert_equals_rebuild(spark, small, scratch):
 
     rows = CH.user_rows_from(CH.parse_changes(read_messages(spark, small)))
     cols = ("registerTime", "channelId", "source", "modifiedTime")
+    # Users with an even id are deleted at the end, and the later half of the log is loaded first.
+    gone = rows.where("id % 2 = 0").withColumns({"operation": F.lit("delete"), "ts": F.col("ts") + F.expr("INTERVAL 100 DAYS")})
+    rows = rows.unionByName(gone)
     cut = rows.agg(F.percentile_approx("ts", 0.5)).first()[0]
-    early = rows.where(F.col("ts") < F.lit(cut))  # loads arrive in change-time order
-    late = rows.where(F.col("ts") >= F.lit(cut))
+    late, early = rows.where(F.col("ts") >= F.lit(cut)), rows.where(F.col("ts") < F.lit(cut))
     table = os.path.join(scratch, "mirror")
-    M.write_mirror(M.mirror(early, "id", cols), table)
-    merged = M.merge_into(spark.read.parquet(table), late, "id", cols)
+    M.write_mirror(M.deciding_changes(late, "id", cols), table)
+    merged = M.visible_rows(M.merge_into(spark.read.parquet(table), early, "id", cols), "id", cols)
     full = M.mirror(rows, "id", cols)
+    assert full.where("id % 2 = 0").isEmpty() and not full.isEmpty()
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
 

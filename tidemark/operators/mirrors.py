@@ -16,37 +16,38 @@ from pyspark.sql import functions as F
 from tidemark.schemas import DELETE
 
 
+PLACE = ("ts", "partition", "offset")
+
+
+def deciding_changes(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The last change of every key, deletes included: ``key``, ``columns``, operation, ts, partition, offset.
+
+    This is what a mirror table stores. Deletes and places in the log are kept so that changes
+    loaded later, but made earlier, neither bring a deleted row back nor replace a newer one.
+    """
+    carried = [c for c in columns if c != key]
+    last = F.max_by(F.struct(*carried, "operation", *PLACE), F.struct(*PLACE)).alias("last")
+    return rows.groupBy(key).agg(last).select(key, "last.*")
+
+
+def visible_rows(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Rows that exist after ``deciding_changes``: ``key``, ``columns`` and ``ts`` of the change."""
+    carried = [c for c in columns if c != key]
+    return changes.where(F.col("operation") != F.lit(DELETE)).select(key, *carried, "ts")
+
+
 def mirror(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Current content of a table from its typed change rows.
 
     ``rows`` needs ``key``, ``operation``, ``ts``, ``partition``, ``offset`` and ``columns``.
     Output: ``key``, ``columns`` and ``ts`` of the deciding change.
     """
-    carried = [c for c in columns if c != key]
-    last = F.max_by(
-        F.struct("operation", "ts", *carried), F.struct("ts", "partition", "offset")
-    ).alias("last")
-    return (
-        rows.groupBy(key)
-        .agg(last)
-        .where(F.col("last.operation") != F.lit(DELETE))
-        .select(key, *[F.col(f"last.{c}").alias(c) for c in carried], F.col("last.ts").alias("ts"))
-    )
+    return visible_rows(deciding_changes(rows, key, columns), key, columns)
 
 
 def merge_into(current: DataFrame, rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Upsert new change rows into an existing mirror; deletes remove their keys.
-
-    The stored rows take part as changes at their deciding ``ts`` ordered before any new change
-    of the same instant, so resolution over both gives the mirror of the whole log.
-    """
-    carried = [c for c in columns if c != key]
-    stored = current.select(
-        key, F.lit("insert").alias("operation"), "ts", F.lit(-1).alias("partition"),
-        F.lit(-1).cast("bigint").alias("offset"), *carried,
-    )
-    fresh = rows.select(key, "operation", "ts", "partition", "offset", *carried)
-    return mirror(stored.unionByName(fresh), key, columns)
+    """New content of a mirror table holding ``current`` after more change rows, loaded in any order."""
+    return deciding_changes(current.unionByName(rows.select(*current.columns)), key, columns)
 
 
 def write_mirror(df: DataFrame, path: str) -> None:

@@ -259,7 +259,9 @@ def _mirror_table(spark: SparkSession, job: str, rows: DataFrame, key: str, colu
     path = table or os.path.join(new_run_dir(spark, job), "mirror")
     try:
         current = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         current = None
     if current is not None:
         merged = mirrors.merge_into(current, rows, key, columns)
@@ -268,8 +270,8 @@ def _mirror_table(spark: SparkSession, job: str, rows: DataFrame, key: str, colu
         merged = spark.read.parquet(staged)
         mirrors.write_mirror(merged, path)
     else:
-        mirrors.write_mirror(mirrors.mirror(rows, key, columns), path)
-    return spark.read.parquet(path)
+        mirrors.write_mirror(mirrors.deciding_changes(rows, key, columns), path)
+    return mirrors.visible_rows(spark.read.parquet(path), key, columns)
 
 
 def cdc_user_mirror(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
