@@ -69,6 +69,21 @@ def test_repeated_lines_go_but_for_the_first(spark):
     assert [clean[k].n_removed for k in range(1, 7)] == [0, 1, 1, 0, 0, 2]
 
 
+def test_lines_that_differ_by_a_few_words_go(spark):
+    def changed(line, *places):
+        return " ".join("replacement" if k in places else w for k, w in enumerate(line.split(" ")))
+
+    short, middle, long = prose(3, 10), prose(5, 30), prose(7, 60)
+    chinese = "".join(chr(0x4E00 + 37 * k) for k in range(45))
+    near = [changed(short, 4), changed(middle, 0, 29), changed(long, 5, 30, 55), "new " + short, middle.replace(" ", "", 1), short.replace(" ", "", 1), chinese[:20] + "一二" + chinese[22:]]
+    far = [changed(short, 2, 7), changed(middle, 1, 11, 21), changed(long, 5, 20, 35, 50)]
+    data = [(k, line) for k, line in enumerate([short, middle, long, chinese, *near])]
+    clean = rows(drop_repeated_lines(spark.createDataFrame(data, "doc_id long, text string")))
+    assert [clean[k].n_removed for k in range(len(data))] == [0] * 4 + [1] * len(near)
+    data = [(k, line) for k, line in enumerate([short, middle, long, *far])]
+    assert drop_repeated_lines(spark.createDataFrame(data, "doc_id long, text string")).where("n_removed > 0").isEmpty()
+
+
 def test_packed_sequences_give_back_every_document(odd_docs):
     from tokenizers import Tokenizer
 

@@ -1,29 +1,35 @@
-"""Repeated lines across documents, exact or within a few edits, with DataFrame functions only.
+"""Repeated lines across documents, exact or nearly so, with DataFrame functions only.
 
-Two lines within ``edits`` edits share one of ``edits + 1`` segments, shifted by no more than the
-edits around it. Segments are indexed by line length and segment number; lines probe the index
-with the substrings that could be such a segment. Candidates are verified by a bit-parallel edit
-distance over the band of diagonals that ``edits`` edits can reach.
+Lines are near copies if few words differ, the more the longer they are (``WORD_EDITS``), or a
+single character. Two lines within e edits share one of e + 1 segments, shifted by no more than
+the edits around it. Segments are indexed by line length and segment number; lines probe the index
+with the pieces that could be such a segment. Candidates are verified by a bit-parallel edit
+distance over the band of diagonals that the edits can reach.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import stage
 from tidemark.sources.tables import read_table
 
-EDITS = 1
+# Lines of at least so many words are near copies if so many words differ.
+WORD_EDITS = ((40, 3), (20, 2), (5, 1))
 MIN_CHARS, MIN_NEAR_CHARS = 20, 40
+# Scripts written without blanks count every character as a word.
+_WORD_END = r" |(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def within_edits(a: str, b: str, edits: int) -> Column:
-    """Whether character arrays ``a`` and ``b`` are at most ``edits`` edits apart (their sizes are).
+    """Whether arrays ``a`` and ``b`` are at most ``edits`` edits apart (their sizes are).
 
-    Row d has a bit for each diagonal that d edits reach after the characters of ``b`` read so far.
+    Row d has a bit for each diagonal that d edits reach after the items of ``b`` read so far.
     A match keeps a diagonal. An edit moves it to the next row: on the same diagonal (another
-    character), on the one below (one too many in ``b``) or above (one missing in ``b``).
+    item), on the one below (one too many in ``b``) or above (one missing in ``b``).
     """
     full = (1 << (2 * edits + 1)) - 1
 
@@ -46,10 +52,11 @@ def within_edits(a: str, b: str, edits: int) -> Column:
     return F.aggregate(letters, start, read, lambda rows: rows[f"r{edits}"].bitwiseAND(goal) != 0)
 
 
-def _segments(edits: int, shorter_by: int | None = None) -> list[Column]:
-    """Keys of a line's own segments, or of the substrings that may equal a segment of a line
-    ``shorter_by`` characters shorter."""
-    size = F.col("n_chars") - (shorter_by or 0)
+def _segments(size: Column, piece: Callable[[Column, Column], Column], edits: int, shorter_by: int | None = None) -> Column:
+    """Keys of a line's own segments, or of the pieces that may equal a segment of a line ``shorter_by`` shorter.
+
+    ``size`` is the length of the indexed line and ``piece`` cuts this one, both in characters or both in words.
+    """
     base, keys = F.floor(size / (edits + 1)).cast("int"), []
     for k in range(edits + 1):
         start = base * k
@@ -58,60 +65,92 @@ def _segments(edits: int, shorter_by: int | None = None) -> list[Column]:
         if shorter_by is not None:
             low, high = max(-k, shorter_by - (edits - k)), min(k, shorter_by + (edits - k))
             shifts = range(low, high + 1)
-        keys += [F.xxhash64(size.cast("int"), F.lit(k), F.substr("line", start + (shift + 1), length)) for shift in shifts]
-    return keys
+        keys += [F.xxhash64(size.cast("int"), F.lit(k), piece(start + (shift + 1), length)) for shift in shifts]
+    return F.array(*keys)
+
+
+def _by_words(size: Column, value: Callable[[int], Column], otherwise: Column) -> Column:
+    """``value`` of the word edits that a line of ``size`` words may have."""
+    for words, edits in sorted(WORD_EDITS):
+        otherwise = F.when(size >= words, value(edits)).otherwise(otherwise)
+    return otherwise
+
+
+def _keys(probe: bool) -> Column:
+    """Keys that a line is indexed under, or those it looks up."""
+    none = F.array().cast("array<bigint>")
+    words, chars = (lambda start, length: F.slice("words", start, length)), (lambda start, length: F.substr("line", start, length))
+    keys = []
+    for less in range(max(edits for _, edits in WORD_EDITS) + 1) if probe else [None]:
+        size = F.size("words") - (less or 0)
+        keys.append(_by_words(size, lambda edits, size=size, less=less: none if (less or 0) > edits else _segments(size, words, edits, less), none))
+    # From two word edits on, those include any edit of one character, a blank too.
+    few = F.size("words") <= min(words for words, edits in WORD_EDITS if edits > 1)
+    for less in (0, 1) if probe else [None]:
+        keys.append(F.when(few, _segments(F.col("n_chars") - (less or 0), chars, 1, less)).otherwise(none))
+    return F.flatten(F.array(*keys))
 
 
-def _mostly_equal(a: str, b: str, edits: int) -> Column:
-    """Whether all but ``edits`` of 16 parts of ``a`` occur in ``b`` near their place: true of every match."""
-    part, found = F.greatest(F.floor(F.length(a) / 16).cast("int"), F.lit(1)), F.lit(0)
-    for k in range(16):
-        start = part * k
-        near = F.substr(b, F.greatest(start + 1 - edits, F.lit(1)), part + 2 * edits)
-        found = found + F.contains(near, F.substr(a, start + 1, part)).cast("int")
-    return found >= 16 - edits
+def _near_copies() -> Column:
+    """Whether ``line_a`` and ``line_b``, with their words, are near copies."""
+    a, b = F.size("words_a"), F.size("words_b")
 
+    def near(edits: int) -> Column:
+        return F.when(F.abs(a - b) <= edits, within_edits("words_a", "words_b", edits)).otherwise(False)
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+    one_character = F.when(F.abs(F.length("line_a") - F.length("line_b")) <= 1, F.levenshtein("line_a", "line_b", 1) >= 0).otherwise(False)
+    return _by_words(F.least(a, b), near, F.lit(False)) | one_character
+
+
+def _confirmed(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every ``b`` once that is a near copy of an ``a``, of pairs of places (doc_id, line_no)."""
+    pairs = stage(pairs.select("a", "b").distinct(), "line-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("x")).select("x.doc_id", "x.line_no").distinct()
+    texts = lines.join(stage(wanted, "wanted-lines"), ["doc_id", "line_no"])
+    texts = stage(texts.select("doc_id", "line_no", "line", F.split("line", _WORD_END).alias("words")), "line-texts")
+    a, b = (texts.select(F.struct("doc_id", "line_no").alias(s), F.col("line").alias(f"line_{s}"), F.col("words").alias(f"words_{s}")) for s in "ab")
+    # Every edit changes one word of a line at most, or two if it is a blank.
+    most = F.greatest(_by_words(F.least(F.size("words_a"), F.size("words_b")), F.lit, F.lit(0)), F.lit(2))
+    likely = pairs.join(a, "a").join(b, "b").where(F.size(F.array_except("words_a", "words_b")) <= most)
+    return stage(likely.where(_near_copies()).select("b").distinct(), "near-lines")
+
+
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
     """Positions (doc_id, line_no) of lines that repeat an earlier line.
 
     Lines are ordered by doc_id, then position. A line of at least ``min_chars`` characters goes if
     an equal line comes before it; of at least ``min_near_chars``, also if its first copy follows
-    a line within ``edits`` edits. Null texts have no lines.
+    a near copy. Null texts have no lines.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("n_chars", F.length("line")).where(F.col("n_chars") >= min_chars)
     lines = lines.withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
-    probes = F.flatten(F.array(*(F.array(*_segments(edits, less)) for less in range(edits + 1))))
-    keyed = lines.select("doc_id", "line_no", "h1", "h2", "n_chars", F.array(*_segments(edits)).alias("own"), probes.alias("probes"))
+    keyed = lines.withColumn("words", F.split("line", _WORD_END)).select("doc_id", "line_no", "h1", "h2", "n_chars", _keys(False).alias("own"), _keys(True).alias("probes"))
     first = F.min(F.struct("doc_id", "line_no")).alias("first")
     distinct = stage(keyed.groupBy("h1", "h2").agg(first, F.count("*").alias("copies"), F.any_value("n_chars").alias("n_chars"), F.any_value("own").alias("own"), F.any_value("probes").alias("probes")), "lines")
 
     near = distinct.where(F.col("n_chars") >= min_near_chars)
-    index = near.select(F.explode("own").alias("key"), F.struct("first.*", "h1", "h2").alias("a"))
-    probe = near.select(F.explode("probes").alias("key"), F.struct("first.*", "h1", "h2").alias("b"))
-    pairs = index.join(probe, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = stage(pairs, "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("x")).select("x.doc_id", "x.line_no").distinct()
-    texts = stage(lines.join(stage(wanted, "wanted-lines"), ["doc_id", "line_no"]).select("doc_id", "line_no", "line"), "line-texts")
-    a, b = (texts.select(F.struct("doc_id", "line_no").alias(f"at_{s}"), F.col("line").alias(f"line_{s}")) for s in "ab")
-    spelled = pairs.join(a, F.struct("a.doc_id", "a.line_no") == F.col("at_a")).join(b, F.struct("b.doc_id", "b.line_no") == F.col("at_b"))
-    letters = [F.split(f"line_{s}", "").alias(f"letters_{s}") for s in "ab"]
-    spelled = stage(spelled.where(_mostly_equal("line_a", "line_b", edits)).select("b.h1", "b.h2", *letters), "spelled-pairs")
-    later = spelled.where(within_edits("letters_a", "letters_b", edits)).select("h1", "h2", F.lit(True).alias("near")).distinct()
-
-    marked = distinct.select("h1", "h2", "first", "copies").join(stage(later, "near-lines"), ["h1", "h2"], "left")
+    index = near.select(F.explode("own").alias("key"), F.col("first").alias("a"))
+    probe = near.select(F.explode("probes").alias("key"), F.col("first").alias("b"))
+    # Most near copies are found beside the first line of a key; only the others meet every line of their keys,
+    # so a large group of near copies isn't compared pair by pair.
+    easy = _confirmed(lines, index.groupBy("key").agg(F.min("a").alias("a")).join(probe, "key").where("a < b"))
+    others = [side.join(easy.select(F.col("b").alias(name)), name, "left_anti") for side, name in ((index, "a"), (probe, "b"))]
+    pairs = index.join(others[1], "key").where("a < b").select("a", "b").union(others[0].join(probe, "key").where("b < a").select("b", "a"))
+    later = easy.union(_confirmed(lines, pairs)).select(F.col("b").alias("first"), F.lit(True).alias("near"))
+
+    marked = distinct.select("h1", "h2", "first", "copies").join(later, "first", "left")
     marked = stage(marked.where("copies > 1 OR near").select("h1", "h2", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated")
     here = F.struct("doc_id", "line_no")
     return lines.select("doc_id", "line_no", "h1", "h2").join(marked, ["h1", "h2"]).where(F.col("near") | (here != F.col("first"))).select("doc_id", "line_no")
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text``, and ``n_removed``, the number of lines cut.
 
     The first copy of every line stays, as do short lines; null and empty texts stay as they are.
     """
-    gone = repeated_lines(docs, edits, min_chars, min_near_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
+    gone = repeated_lines(docs, min_chars, min_near_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
     joined = docs.drop("n_removed", "gone").join(gone, "doc_id", "left")
     return joined.withColumns({"text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(rest), "n_removed": F.coalesce(F.size("gone"), F.lit(0)).cast("long")}).drop("gone")
