@@ -144,6 +144,15 @@ def test_language_model_counts_and_beats_unigrams(odd_docs):
     assert found[10].score > found[10].base_score
 
 
+def test_mixture_weights_do_not_depend_on_chunks(spark, monkeypatch):
+    data = [(k, prose(k, 40) if k % 3 else f"{k} alone", k % 5 > 0) for k in range(60)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, learn boolean")
+    whole = rows(score_documents(docs))
+    monkeypatch.setattr("tidemark.llm.language_model.CHUNK_BYTES", 1000)
+    parts = rows(score_documents(docs))
+    assert all(abs(parts[k].score - whole[k].score) < 1e-6 for k in whole)
+
+
 def test_quality_keeps_prose_and_drops_noise(spark):
     data = [(k, prose(k, 80), "en") for k in range(60)] + [(100, "%$ #@! " * 60, "en"), (101, None, None), (102, "", "en")]
     docs = spark.createDataFrame(data, "doc_id long, text string, lang string")

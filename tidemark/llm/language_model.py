@@ -22,7 +22,6 @@ CHUNK_BYTES, SHARD_BYTES, FLUSH_TOKENS = 16 << 20, 16 << 20, 3_000_000
 FREQUENCIES = 16  # context-frequency buckets, by powers of two
 GRID = 10  # histogram cells per power of ten
 FOLDS, HELD_OUT = 10, 0
-WEIGHT_SHARE = 10  # one chunk in so many teaches the mixture weights
 END = np.uint64(0x9E6C63D0876A9A35)
 
 
@@ -158,8 +157,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     words, A-Z lower-cased, and an end; a null text is its end alone. Columns: doc_id, n_tokens,
     n_known (tokens seen in training), train_tokens, base_score, score.
 
-    Mixture weights are learned on the counted texts of one chunk in ``WEIGHT_SHARE``, with each
-    token's own occurrence deleted from all counts, so that it counts as held out.
+    Mixture weights are learned on all counted texts, with each token's own occurrence deleted from
+    all counts, so that it counts as held out.
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     chunks, shards = size // CHUNK_BYTES + 1, 1 << int(size // SHARD_BYTES).bit_length()
@@ -183,8 +182,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def paired(rows: DataFrame, counts: DataFrame):
         return rows.groupBy("chunk").cogroup(counts.groupBy("chunk"))
 
-    some = F.col("chunk") % WEIGHT_SHARE == 0
-    cells = paired(rows.where(some).select("chunk", "learn", "text"), answers.where(some)).applyInArrow(survey, "bucket bigint, two bigint, one bigint, n bigint")
+    cells = paired(rows.select("chunk", "learn", "text"), answers).applyInArrow(survey, "bucket bigint, two bigint, one bigint, n bigint")
     weights = _learn_weights(cells.groupBy("bucket", "two", "one").agg(F.sum("n")).collect(), types)
 
     def measure(texts: pa.Table, counts: pa.Table) -> pa.Table:
