@@ -109,6 +109,16 @@ def test_private_data_patterns(spark):
     assert {k: len(r.base) for k, r in rows(find_private_data(docs)).items()} == {1: 4, 2: 0, 3: 0, 4: 0}
 
 
+def test_private_data_in_other_shapes_is_learned(spark):
+    # Made-up identifiers for the test.
+    data = [(k, f"mail ann{k}@mail.example.org or call +1 555 010 {1000 + k} about order {7000000 + k}") for k in range(40)]
+    data += [(100, "mail ann [at] mail.example.org now"), (101, "please call (555) 010 9999 today"), (102, "mail bob(at)example.org"), (103, "about order 555 010 9999")]
+    found = rows(find_private_data(spark.createDataFrame(data, "doc_id long, text string")))
+    more = {k: [(s.kind, data[40 + k - 100][1][s.start : s.end]) for s in found[k].more or []] for k in range(100, 104)}
+    assert more == {100: [("email", "ann [at] mail.example.org")], 101: [("phone", "(555) 010 9999")], 102: [("email", "bob(at)example.org")], 103: []}
+    assert not any(found[k].more for k in range(40))
+
+
 def test_language_of_held_out_texts(spark):
     english, german = "the house and the garden with the winter light", "das haus und der garten mit dem licht im winter"
     docs = spark.createDataFrame([(1, english, "en"), (2, german, "de"), (3, None, "en"), (4, german, None)], "doc_id long, text string, lang string")

@@ -1,9 +1,9 @@
 """Personal data in texts: fixed patterns, extended by bootstrapped contextual extraction.
 
 The fixed patterns find well-formed e-mail and IP addresses, card and phone numbers. Those are
-seeds: the words before and the shape of each seed form a lexical pattern. Spark scores the
-graph of patterns and instances in turns, and patterns that mostly lead to known instances mark
-identifiers of the same shape that the fixed patterns miss.
+seeds: the word before and the shape of each seed form a lexical pattern, as does either alone.
+Spark scores the graph of patterns and instances in turns, and patterns that mostly lead to known
+instances mark identifiers that the fixed patterns miss, in other shapes too.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 # Tokens that may be an identifier: they hold a digit or an at sign, spelled out or not.
 _CANDIDATE = re.compile(r"[^\s0-9@]*(?:[0-9@]|\[at\]|\(at\))[^\s]*")
+# Identifiers with blanks inside: numbers in groups, and addresses with the at sign spelled out.
+_GROUPS = re.compile(r"(?<![0-9])\(?[0-9]+\)?(?:[\x20./-]{1,2}\(?[0-9]+\)?)+")
+_SPELLED = re.compile(r"(?<![\w.%+-])[\w.%+-]++\x20?[\[(]at[\])]\x20?[\w-]+(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[\w-]+)*")
 MIN_SUPPORT, MIN_CONFIDENCE, TURNS = 5, 0.9, 3
 
 
@@ -73,22 +76,28 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _shape(token: str) -> str:
-    """The token's runs of letters, digits and other signs with their lengths, such as 0x3 - 0x4."""
-    kinds = "".join("a" if c.isalpha() else "0" if c.isdigit() else c for c in token)
+    """The token's runs of letters, digits and other signs with their lengths, such as n3-1n4."""
+    kinds = "".join("a" if c.isalpha() else "n" if c.isdigit() else c for c in token)
     return re.sub(r"(.)\1*", lambda run: f"{run[1]}{len(run[0])}", kinds)
 
 
 def _occurrences(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, str, str, str, str]]:
     """(start, end, kind or '', value, shape, context) of every seed and every other candidate token."""
-    taken = sorted((start, end) for _, start, end in spans)
     found = [(start, end, kind) for kind, start, end in spans]
-    at = 0
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.start(), match.start() + len(match[0].rstrip(".,;:!?"))
-        while at < len(taken) and taken[at][1] <= start:
-            at += 1
-        if end - start >= 6 and not (at < len(taken) and taken[at][0] < end):
-            found.append((start, end, ""))
+
+    def add(matches: Iterator[re.Match]) -> None:
+        taken, at = sorted((start, end) for start, end, _ in found), 0
+        for match in matches:
+            start, end = match.start(), match.start() + len(match[0].rstrip(".,;:!?"))
+            while at < len(taken) and taken[at][1] <= start:
+                at += 1
+            if end - start >= 6 and not (at < len(taken) and taken[at][0] < end):
+                found.append((start, end, ""))
+
+    if "at]" in text or "at)" in text:
+        add(_SPELLED.finditer(text))
+    add(match for match in _GROUPS.finditer(text) if " " in match[0] and 7 <= sum(c.isdigit() for c in match[0]) <= 19)
+    add(_CANDIDATE.finditer(text))
     for start, end, kind in found:
         before = text[max(0, start - 40) : start].lower().split()
         context = re.sub("[0-9]", "0", " ".join(before[-1:]))
@@ -119,36 +128,33 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def _uses(found: DataFrame) -> DataFrame:
-    """Every occurrence once with the word before it as its context, and once with any context."""
+    """Every occurrence once for each pattern it supports: the word before it or any ('') as context,
+    and its exact shape, its shape without lengths or any ('')."""
     each = found.select("doc_id", F.explode("near").alias("o")).select("doc_id", "o.*")
-    return each.withColumn("context", F.explode(F.array_distinct(F.array("context", F.lit("")))))
+    each = each.withColumn("context", F.explode(F.array_distinct(F.array("context", F.lit("")))))
+    shapes = F.array("shape", F.regexp_replace("shape", "[0-9]+", ""), F.lit(""))
+    return each.withColumn("shape", F.explode(F.array_distinct(shapes))).where("context <> '' OR shape <> ''")
 
 
 def learn_patterns(found: DataFrame, turns: int = TURNS) -> DataFrame:
-    """Patterns (context, shape) that reliably lead to one kind of identifier.
+    """Patterns (context, shape, target, confidence) that reliably lead to one kind of identifier.
 
     A pattern's confidence is the mean belief in its distinct instances; an unseen instance is
     believed as far as the most confident pattern that leads to it. Seeds are believed fully.
-    Each turn carries belief from instances to patterns and back. Besides its own context, every
-    occurrence supports the pattern of its shape in any context (written '').
+    Each turn carries belief from instances to patterns and back. A context for any shape counts
+    seeds alone, as its other instances may be anything.
     """
-    uses = _uses(found)
-    links = stage(uses.groupBy("context", "shape", "value").agg(F.max("kind").alias("kind")), "pattern-links")
-    seeds = links.where("kind <> ''").groupBy("shape", "kind").agg(F.count("*").alias("n"))
-    shapes = seeds.groupBy("shape").agg(F.max_by("kind", F.struct("n", "kind")).alias("target"))
-    graph = links.join(shapes, "shape").withColumn("belief", (F.col("kind") == F.col("target")).cast("double"))
-    patterns = None
+    links = stage(_uses(found).groupBy("context", "shape", "value").agg(F.max("kind").alias("kind")), "pattern-links")
+    sizes = stage(links.groupBy("context", "shape").agg(F.count("*").alias("support")).where(F.col("support") >= MIN_SUPPORT), "pattern-sizes")
+    seeds = links.where("kind <> ''").select("value", F.col("kind").alias("target"), F.lit(1.0).alias("belief")).distinct()
+    beliefs, patterns = seeds, None
     for _ in range(turns):
-        patterns = graph.groupBy("context", "shape", "target").agg(F.avg("belief").alias("confidence"), F.count("*").alias("support"))
-        patterns = stage(patterns.where(F.col("support") >= MIN_SUPPORT), "patterns")
-        learned = (
-            links.join(patterns, ["context", "shape"]).groupBy("value").agg(F.max("confidence").alias("learned"))
-        )
-        graph = (
-            links.join(shapes, "shape").join(learned, "value", "left")
-            .withColumn("belief", F.when(F.col("kind") == F.col("target"), 1.0).otherwise(F.coalesce("learned", F.lit(0.0))))
-        )
-    return patterns.where(F.col("confidence") >= MIN_CONFIDENCE).select("context", "shape", "target")
+        belief = F.when(F.col("shape") != "", F.col("belief")).otherwise(F.floor("belief"))
+        sums = links.join(beliefs, "value").groupBy("context", "shape", "target").agg(F.sum(belief).alias("sum"))
+        patterns = stage(sums.join(sizes, ["context", "shape"]).select("context", "shape", "target", (F.col("sum") / F.col("support")).alias("confidence")), "patterns")
+        learned = links.where("kind = ''").join(patterns, ["context", "shape"]).groupBy("value", "target").agg(F.max("confidence").alias("belief"))
+        beliefs = seeds.union(learned.join(seeds, ["value", "target"], "left_anti"))
+    return patterns.where(F.col("confidence") >= MIN_CONFIDENCE)
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:
@@ -158,9 +164,9 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     """
     found = stage(scan(docs), "private-data")
     uses = _uses(found).where("kind = ''")
-    more = uses.join(learn_patterns(found), ["context", "shape"]).groupBy("doc_id").agg(
-        F.collect_set(F.struct(F.col("target").alias("kind"), "start", "end")).alias("more")
-    )
+    best = F.max_by("target", F.struct("confidence", "target")).alias("kind")
+    more = uses.join(learn_patterns(found), ["context", "shape"]).groupBy("doc_id", "start", "end").agg(best)
+    more = more.groupBy("doc_id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more"))
     return found.select("doc_id", "base").join(more, "doc_id", "left")
 
 
