@@ -170,6 +170,13 @@ def test_quality_keeps_prose_and_drops_noise(spark):
     assert not any(found[k].kept for k in (100, 101, 102)) and sum(found[k].kept for k in range(60)) >= 50
 
 
+def test_a_few_odd_trusted_texts_do_not_let_noise_through(spark):
+    noise = "".join(chr(33 + (k * k * 7 + k // 3) % 60) for k in range(400))
+    docs = spark.createDataFrame([*((k, prose(k, 40), "en") for k in range(300)), (300, noise, "en"), (301, noise, "en")], "doc_id long, text string, lang string")
+    found = rows(judge_quality(docs, docs.where("doc_id < 301").select("doc_id")))
+    assert not found[301].kept and sum(found[k].kept for k in range(300)) >= 285
+
+
 def test_linked_vectors_match_brute_force(spark):
     random = np.random.default_rng(5)
     base = random.normal(size=(40, 16))
