@@ -100,6 +100,19 @@ def test_packed_sequences_give_back_every_document(odd_docs):
         assert len(own) <= 4 and sum(p.length for p in own) <= 256
 
 
+def test_sequences_end_where_loss_bearing_tokens_run_out(odd_docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = odd_docs.withColumn("answer", F.when(F.col("doc_id") != 3, 30))
+    pieces = pack_documents(docs.coalesce(1), path, length=256, loss=64, loss_column="answer").collect()
+    bearing, filled = {}, {}
+    for p in pieces:
+        prompt = p.doc_tokens - (p.doc_tokens if p.doc_id == 3 else min(30, p.doc_tokens))
+        bearing[p.sequence_id] = bearing.get(p.sequence_id, 0) + max(0, p.start + p.length - max(p.start, prompt))
+        filled[p.sequence_id] = filled.get(p.sequence_id, 0) + p.length
+    assert max(bearing.values()) == 64 and max(filled.values()) == 256
+    assert any(filled[k] < 256 for k, n in bearing.items() if n == 64)
+
+
 def test_private_data_patterns(spark):
     # Made-up identifiers for the test.
     text = "Write to ann.b@mail.example.org, call +1 (555) 010-9999 or 10.0.0.256 10.0.0.25; 4111 1111 1111 1111"

@@ -78,7 +78,7 @@ class Packer:
 
     An example is (tokens, loss-bearing tokens). With ``cut``, an example that doesn't fit is cut
     to fill the sequence, and what is left at the end goes into sequences whose lengths are powers
-    of two, which need no padding. Without ``cut``, an example beyond a limit by itself is an error.
+    of two, which need no padding. Loss-bearing tokens are an example's last ones. Without ``cut``, an example beyond a limit by itself is an error.
     """
 
     def __init__(self, tokens: int, segments: int, loss: int, cut: bool) -> None:
@@ -104,7 +104,8 @@ class Packer:
                     yield int(self.keys[k]), int(self.starts[k]), size, self.sequence, 0
                     self.starts[k] += size
                     self.sequence += 1
-                self.needs[k] -= (whole * size, 0, min(self.needs[k, 2], whole * size))
+                self.needs[k, 0] -= whole * size
+                self.needs[k, 2] = min(self.needs[k, 2], self.needs[k, 0])
         alive = self.needs[:, 0] > 0
         waiting = self.needs[:, 0].sum()
         while alive.any() and (last or waiting >= 4 * self.limits[0]):
@@ -120,10 +121,10 @@ class Packer:
                     alive[k] = False
                 elif self.cut:
                     k = int(np.argmax(alive))
-                    length = int(min(room[0], room[2]))
+                    length = int(min(room[0], self.needs[k, 0] - self.needs[k, 2] + room[2]))
                 else:
                     break
-                loss = min(self.needs[k, 2], length)
+                loss = max(0, length - (self.needs[k, 0] - self.needs[k, 2]))
                 yield int(self.keys[k]), int(self.starts[k]), length, self.sequence, offset
                 room -= (length, 1, loss)
                 self.needs[k] -= (length, 0, loss)
@@ -133,12 +134,13 @@ class Packer:
         self.needs, self.keys, self.starts = self.needs[alive], self.keys[alive], self.starts[alive]
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, segments: int = SEGMENTS, loss: int | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, segments: int = SEGMENTS, loss: int | None = None, loss_column: str | None = None) -> DataFrame:
     """One row per piece of a document (doc_id, text) with its place in a training sequence.
 
     A document is its ids and the end id. Columns: doc_id, start (ids of the document before the
     piece), length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id, offset. Every id
-    bears loss. A null or empty text is the end id alone. Sequences hold at most ``length`` ids,
+    bears loss, or as many of a document's last ids as ``loss_column`` says (null: all), so that a
+    prompt before them can be masked. A null or empty text is the end id alone. Sequences hold at most ``length`` ids,
     ``segments`` pieces and ``loss`` loss-bearing ids; they are full but for a few short ones, of
     power-of-two lengths, per task, and where pieces run out first.
     """
@@ -167,7 +169,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, s
             for key, doc, text in zip(keys.tolist(), part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
                 held[key] = (doc, tokenizer.encode(text or "") + end)
             sizes = np.array([len(held[k][1]) // 4 for k in keys.tolist()])
-            packer.add(keys, sizes, sizes)
+            bearing = sizes if loss_column is None else np.array([s if n is None else min(max(n, 0), s) for n, s in zip(part.column("loss").to_pylist(), sizes.tolist(), strict=True)])
+            packer.add(keys, sizes, bearing)
             count += part.num_rows
             yield rows(last=False)
         if types:
@@ -175,7 +178,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, s
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
-    return docs.select("doc_id", "text").mapInArrow(pack, schema)
+    columns = ["doc_id", "text"] if loss_column is None else ["doc_id", "text", F.col(loss_column).cast("long").alias("loss")]
+    return docs.select(*columns).mapInArrow(pack, schema)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
