@@ -39,14 +39,14 @@ def fold(key: str, parts: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part holds a few MB of text (or a single longer one)."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each part holds ``size`` bytes of text (or a single longer one)."""
     for batch in batches:
         sizes = np.cumsum(np.diff(byte_view(batch.column(column))[1]) + 64)
         start = 0
         while start < batch.num_rows:
             done = sizes[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(sizes, done + SLICE_BYTES)))
+            stop = max(start + 1, int(np.searchsorted(sizes, done + size)))
             yield batch.slice(start, stop - start)
             start = stop
 

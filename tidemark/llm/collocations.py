@@ -24,6 +24,7 @@ from tidemark.sources.tables import read_table
 
 WORDS = 3
 TABLE_BITS = 27  # the bit table takes 16 MB, whatever the corpus
+PART_BYTES = 1 << 20  # of text handled at once; its words and their hashes take some 50 times as much
 UNKNOWN = "und"
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
@@ -46,7 +47,7 @@ class Pieces:
         closes[cuts - 1] = inside[cuts - 1]
         starts, stops = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         self.row = np.searchsorted(offsets, starts, "right") - 1
-        piece = np.cumsum(ends)[starts] + self.row * (len(data) + 1) if len(starts) else starts
+        piece = np.searchsorted(np.flatnonzero(ends), starts) + self.row * (len(data) + 1)
         last = np.searchsorted(piece, piece, "right")
         self.lead = np.minimum(last - np.arange(len(starts)), WORDS)
         bounds = np.concatenate([[0], np.cumsum(stops - starts)])
@@ -68,7 +69,7 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
     """Bit table with the bits of all pairs of neighbouring words that occur ``least`` times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=PART_BYTES):
             pairs = Pieces(part).pairs()
             keys, n = np.unique(pairs[pairs != 0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["pair", "n"])
@@ -92,7 +93,7 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=PART_BYTES):
             pieces = Pieces(part)
             pairs, n = pieces.pairs(), len(pieces.words)
             if not n:
