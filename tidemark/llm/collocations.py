@@ -4,10 +4,10 @@ Only the longest windows are counted: every word leads one window of itself and
 padded where its piece of text ends. ROLLUP over the window's columns then sums them into the counts
 of all shorter phrases, so no separate pass or row is spent on each phrase length.
 
-Most windows occur once or twice. A phrase that occurs often enough has only pairs of words that do,
-so pairs are counted by hash first, and a window is padded from its first rare pair on. The frequent
-pairs travel as a bit table of fixed size. A rare pair that shares a bit with a frequent one is
-counted in vain, and changes no result.
+Most phrases occur once or twice. A phrase that occurs often enough has only parts that do, so the
+frequent phrases of each length are found by hash first, and a window is padded from its first rare
+phrase on. They travel as a bit table of fixed size. A rare phrase that shares a bit with a frequent
+one is counted in vain, and changes no result.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,31 +56,47 @@ class Pieces:
         self.words = pa.LargeStringArray.from_buffers(len(starts), buffers[1], buffers[2])
         self.lang = part.column("lang").cast(pa.string()).fill_null(UNKNOWN)
         names = byte_view(self.lang)
-        tongue = span_hashes(names[0], names[1][:-1], names[1][1:])[self.row]
-        self.hashes = mix(span_hashes(data, starts, stops) + tongue)
+        self.tongue = span_hashes(names[0], names[1][:-1], names[1][1:])[self.row]
+        self.hashes = mix(span_hashes(data, starts, stops) + self.tongue)
 
-    def pairs(self) -> np.ndarray:
-        """Hash of each word and the next one; 0 where the piece ends."""
-        joined = np.zeros(len(self.hashes), np.uint64)
-        joined[:-1] = mix(self.hashes[:-1] * np.uint64(BASE) + self.hashes[1:])
-        return np.where(self.lead > 1, joined, np.uint64(0))
+    def phrases(self, size: int) -> np.ndarray:
+        """Hash of the ``size`` words that begin with each word; 0 where its piece ends before."""
+        joined, n = self.hashes.copy(), len(self.hashes)
+        for k in range(1, size):
+            joined[: n - k] = mix(joined[: n - k] * np.uint64(BASE) + self.hashes[k:])
+        return np.where(self.lead >= size, joined, np.uint64(0))
 
 
-def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """Bit table with the bits of all pairs of neighbouring words that occur ``least`` times or more."""
+def _often(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(64 - TABLE_BITS)
+    return (hashes != 0) & ((table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)) > 0)
+
+
+def frequent_phrases(docs: DataFrame, least: int, sizes: tuple[int, ...], known: Broadcast | None = None) -> np.ndarray:
+    """Bit table of the phrases of the given sizes that occur ``least`` times or more, added to a known table.
+
+    With a known table, only phrases are counted whose first and last words but one are in it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, size=PART_BYTES):
-            pairs = Pieces(part).pairs()
-            keys, n = np.unique(pairs[pairs != 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["pair", "n"])
-
-    frequent = docs.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.shiftrightunsigned("pair", 64 - TABLE_BITS)
-    words = frequent.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(pair, {64 - TABLE_BITS}) & 63 as int))")).alias("bits"))
+            pieces, found = Pieces(part), []
+            for size in sizes:
+                hashes = pieces.phrases(size)
+                fit = hashes != 0
+                if known is not None:
+                    parts = _often(pieces.phrases(size - 1), known.value)
+                    fit[:-1] &= parts[:-1] & parts[1:]
+                found.append(hashes[fit])
+            keys, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["phrase", "n"])
+
+    frequent = docs.mapInArrow(count, "phrase bigint, n bigint").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bit = f"shiftrightunsigned(phrase, {64 - TABLE_BITS})"
+    words = frequent.groupBy(F.expr(f"shiftright({bit}, 6)").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast({bit} & 63 as int))")).alias("bits"))
     rows = words.toArrow()
-    table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
-    table[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
+    table = np.zeros(1 << (TABLE_BITS - 6), np.uint64) if known is None else known.value.copy()
+    table[rows.column("word").to_numpy()] |= rows.column("bits").to_numpy().view(np.uint64)
     return table
 
 
@@ -90,22 +107,21 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     occur fewer than ``least`` times may be missing.
     """
     docs = docs.select("lang", "text")
-    table = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))
+    send = docs.sparkSession.sparkContext.broadcast
+    pairs = send(frequent_phrases(docs, least, (1, 2)))
+    table = send(frequent_phrases(docs, least, (3,), pairs))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, size=PART_BYTES):
             pieces = Pieces(part)
-            pairs, n = pieces.pairs(), len(pieces.words)
-            if not n:
-                continue
-            bit = pairs >> np.uint64(64 - TABLE_BITS)
-            often = (pairs != 0) & ((table.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)) > 0)
-            length = 1 + often
-            length[:-1] += often[:-1] & often[1:]
-            keys = pieces.hashes.copy()
-            for k in range(1, WORDS):
-                keys[: n - k] = np.where(length[: n - k] > k, mix(keys[: n - k] * np.uint64(BASE) + pieces.hashes[k:]), keys[: n - k])
-            _, first, counts = np.unique(keys + length.astype(np.uint64), return_index=True, return_counts=True)
+            length = np.zeros(len(pieces.words), np.int64)
+            keys = np.zeros(len(length), np.uint64)
+            for size in range(1, WORDS + 1):
+                hashes = pieces.phrases(size)
+                longer = (length == size - 1) & _often(hashes, table.value)
+                length, keys = length + longer, np.where(longer, hashes, keys)
+            keys = np.where(length > 0, keys, pieces.tongue)
+            _, first, counts = np.unique(keys, return_index=True, return_counts=True)
             columns = [pieces.lang.take(pa.array(pieces.row[first]))]
             for k in range(WORDS):
                 columns.append(pieces.words.take(pa.array(first + k, mask=length[first] <= k)).fill_null("").cast(pa.string()))
@@ -115,7 +131,7 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     counted = stage(counted.groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n")), "windows")
     sums = counted.rollup("lang", "w1", "w2", "w3").agg(F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
     # A padded column of a full window repeats the shorter phrase that ROLLUP sums anyway.
-    padded = "(left_out = 0 AND w3 = '') OR (left_out = 1 AND w2 = '')"
+    padded = "(left_out = 0 AND w3 = '') OR (left_out = 1 AND w2 = '') OR (left_out = 3 AND w1 = '')"
     return sums.where(f"left_out < 15 AND NOT ({padded})").drop("left_out")
 
 
