@@ -5,8 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from tidemark.operators import versioned as V
+from tidemark.plans import versioned
 from tidemark.sources.tables import read_table
-from tidemark.sources.version_log import BASE_LOAD, read_log, write_load
+from tidemark.sources.version_log import BASE_LOAD, read_log, stamp_loads, start_log, write_load
 from tidemark.streaming.jobs import write_batch_partition
 
 
@@ -34,3 +35,31 @@ def test_replayed_micro_batch_replaces_its_partition(spark, scratch):
     out = spark.read.parquet(path)
     assert out.count() == 10
     assert sorted(r.batchId for r in out.select("batchId").distinct().collect()) == [7, 8]
+
+
+def test_stamped_batches_keep_their_versions_when_saved_again(spark, odd, scratch):
+    log = os.path.join(scratch, "log")
+    start_log(read_table(spark, odd, "auth_versions"), log)
+    upserts = read_table(spark, odd, "auth_upserts")
+    stored = spark.read.parquet(log).agg(F.max("version")).first()[0]
+    spans = []
+    for batch in (0, 1, 0):
+        stamp_loads(upserts.where(F.col("batch_id") == batch).withColumn("version", F.lit(batch).cast("long")), log)
+        first, last = spark.read.parquet(log).where(F.col("load_id") == batch).agg(F.min("version"), F.max("version")).first()
+        spans.append((first, last))
+    assert stored < spans[0][0] and spans[0][1] < spans[1][0] and spans[2] == spans[0]
+    want = versioned.stamped_upsert(spark, odd)
+    got = V.latest_snapshot(read_log(spark, log))
+    assert got.count() == want.count() and got.drop("ratio", "score").exceptAll(want.drop("ratio", "score")).isEmpty()
+
+
+def test_versions_of_a_batch_whose_rows_were_lost_are_not_given_again(spark, odd, scratch):
+    log = os.path.join(scratch, "log")
+    rows = read_table(spark, odd, "auth_upserts")
+    start_log(read_table(spark, odd, "auth_versions").limit(20), log)
+    stamp_loads(rows.where("batch_id = 0"), log)
+    lost = spark.read.parquet(log).where("load_id = 0").agg(F.max("version")).first()[0]
+    # As after a failure between recording the stamps and writing the rows.
+    spark.read.parquet(log).where("load_id = 0").limit(0).drop("load_id").write.mode("overwrite").parquet(os.path.join(log, "load_id=0"))
+    stamp_loads(rows.where("batch_id = 1"), log)
+    assert spark.read.parquet(log).where("load_id = 1").agg(F.min("version")).first()[0] > lost

@@ -14,6 +14,7 @@ the log first, so they reach the Parquet scan.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.schemas import AUTH_KEY, AUTH_VALUE_COLUMNS, VERSION, WRITE_SEQ
+from tidemark.sources.tables import replace_partitions
+
+BOUNDS = "_bounds"
 
 
 def _newest(c: str, ordering: Column) -> Column:
@@ -123,14 +127,8 @@ def last_versions(
     )
 
 
-def _named_by(latest: DataFrame, entries: DataFrame) -> Column:
-    """Join condition: an entry names a key exactly, or every key of a user when item_code is null."""
-    return (latest["user_id"] == entries["e_user_id"]) & (
-        entries["e_item_code"].isNull() | (latest["item_code"] == entries["e_item_code"])
-    )
-
-
-def _list_entries(key_lists: DataFrame, name: str) -> DataFrame:
+def list_entries(key_lists: DataFrame, name: str) -> DataFrame:
+    """Distinct entries (e_user_id, e_item_code) of one key list; a null item code names every key of the user."""
     return (
         key_lists.where(F.col("list_name") == F.lit(name))
         .select(F.col("user_id").alias("e_user_id"), F.col("item_code").alias("e_item_code"))
@@ -138,20 +136,15 @@ def _list_entries(key_lists: DataFrame, name: str) -> DataFrame:
     )
 
 
-def key_lookup(latest: DataFrame, key_lists: DataFrame, list_name: str = "watchlist") -> DataFrame:
-    """Current rows of the keys named by a key list, each once; absent keys give no row."""
-    entries = _list_entries(key_lists, list_name)
-    return latest.join(entries, _named_by(latest, entries), "left_semi")
-
+def named_writes(log: DataFrame, entries: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Writes of the keys that entries name, or with ``left_anti`` those of all other keys.
 
-def key_set_difference(
-    latest: DataFrame, key_lists: DataFrame, include: str = "watchlist", exclude: str = "optout"
-) -> DataFrame:
-    """Current rows of keys named by one list and not named by another."""
-    inc = _list_entries(key_lists, include)
-    exc = _list_entries(key_lists, exclude)
-    named = latest.join(inc, _named_by(latest, inc), "left_semi")
-    return named.join(exc, _named_by(named, exc), "left_anti")
+    Naming a key commutes with resolving it, so lookups filter the log before they aggregate it.
+    """
+    named = (log["user_id"] == entries["e_user_id"]) & (
+        entries["e_item_code"].isNull() | (log["item_code"] == entries["e_item_code"])
+    )
+    return log.join(entries, named, how)
 
 
 def key_range_filter(lo: int | None = None, hi: int | None = None, prefix: str | None = None) -> Column:
@@ -175,6 +168,30 @@ def key_range_scan(log: DataFrame, lo: int | None = None, hi: int | None = None,
     return resolve_latest(log.where(key_range_filter(lo, hi, prefix)))
 
 
+def merge_ranges(ranges: Sequence[tuple[int | None, int | None]]) -> list[tuple[int | None, int | None]]:
+    """The same ids as disjoint, ascending ranges (low inclusive, high exclusive, None unbounded)."""
+    merged: list[tuple[int | None, int | None]] = []
+    filled = [(lo, hi) for lo, hi in ranges if lo is None or hi is None or lo < hi]
+    for lo, hi in sorted(filled, key=lambda r: (r[0] is not None, r[0] or 0)):
+        if merged and (merged[-1][1] is None or lo is None or lo <= merged[-1][1]):
+            last = merged.pop()
+            merged.append((last[0], None if hi is None or last[1] is None else max(hi, last[1])))
+        else:
+            merged.append((lo, hi))
+    return merged
+
+
+def multi_range_scan(log: DataFrame, ranges: Sequence[tuple[int | None, int | None]]) -> DataFrame:
+    """Current rows of keys whose user id lies in at least one range.
+
+    The merged ranges form one predicate on the log, which reaches the Parquet scan as a pushed filter.
+    """
+    within = F.lit(False)
+    for lo, hi in merge_ranges(ranges):
+        within = within | key_range_filter(lo, hi)
+    return resolve_latest(log.where(within))
+
+
 def default_value_predicate() -> Column:
     """state = '30' AND (channel_id IN (1, 3, 5) OR detail ends with 'café') AND NOT item_code starts with 'BANK'."""
     return (
@@ -219,15 +236,48 @@ def snapshot_diff(log: DataFrame, t1: int, t2: int) -> DataFrame:
 def key_ranges(log: DataFrame, n: int = 5, keys: Sequence[str] = AUTH_KEY) -> DataFrame:
     """Every row plus ``rangeId``: n contiguous key ranges, ascending with the key.
 
-    ``repartitionByRange`` samples the keys to place the split points; partition i holds the
-    i-th range, so the partition id is the range id. All rows of a key share a range.
+    ``repartitionByRange`` samples the keys to place the split points. Each range is dealt to several
+    neighbouring partitions, so the number of tasks doesn't depend on n. All rows of a key share a range.
     """
     if n < 4:
         raise ValueError("use at least 4 key ranges")
-    return log.repartitionByRange(n, *keys).withColumn("rangeId", F.spark_partition_id())
+    parts = max(1, int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")) // n)
+    return log.repartitionByRange(n * parts, *keys).withColumn("rangeId", (F.spark_partition_id() / parts).cast("int"))
 
 
 def write_key_ranges(log: DataFrame, path: str, n: int = 5, mode: str = "errorifexists", keys: Sequence[str] = AUTH_KEY) -> None:
-    """Write a keyed table as one sorted output per key range (folder ``rangeId=i``)."""
+    """Write a keyed table as sorted outputs per key range (folder ``rangeId=i``), with the bounds of each range."""
     ranged = key_ranges(log, n, keys).sortWithinPartitions("rangeId", *keys)
     ranged.write.mode(mode).partitionBy("rangeId").parquet(path)
+    key = F.struct(*keys)
+    stored = log.sparkSession.read.parquet(path)
+    bounds = stored.groupBy("rangeId").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    # Folders with a leading underscore are no part of the table.
+    bounds.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, BOUNDS))
+
+
+def ranges_of(path: str, entries: DataFrame) -> list[int]:
+    """Key ranges of a stored table that can hold a key that the entries name, by the ranges' bounds."""
+    bounds = entries.sparkSession.read.parquet(os.path.join(path, BOUNDS))
+    user, item = F.col("e_user_id"), F.col("e_item_code")
+    key = F.struct(user.alias("user_id"), item.alias("item_code"))
+    held = user.between(F.col("low.user_id"), F.col("high.user_id")) & (item.isNull() | key.between(F.col("low"), F.col("high")))
+    # One row of bounds per range, and each entry lies in one range or in a few that share a user.
+    found = entries.join(F.broadcast(bounds), held).select("rangeId").distinct()
+    return sorted(r.rangeId for r in found.collect())
+
+
+def read_key_ranges(path: str, entries: DataFrame) -> DataFrame:
+    """The writes of a stored table's key ranges that can hold a named key; other ranges aren't read."""
+    stored = entries.sparkSession.read.parquet(path)
+    return stored.where(F.col("rangeId").isin(ranges_of(path, entries)))
+
+
+def erase_keys(path: str, entries: DataFrame) -> None:
+    """Remove every version of the named keys from a table stored in key ranges.
+
+    Ranges that can hold a named key are written anew, all others stay as they are stored. A second run
+    changes nothing. The bounds stay too, as the keys that are left lie within them.
+    """
+    held = read_key_ranges(path, entries)
+    replace_partitions(named_writes(held, entries, "left_anti"), path, "rangeId", held, AUTH_KEY)

@@ -8,6 +8,7 @@ query always runs over the whole table.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,10 @@ from tidemark.operators import cells as C
 from tidemark.operators import versioned as V
 from tidemark.sources.channels import read_channels
 from tidemark.sources.tables import new_run_dir, read_table
-from tidemark.sources.version_log import BASE_LOAD, read_log, rewrite_log, write_load
+from tidemark.sources.version_log import read_log, rewrite_log, stamp_loads, start_log, write_load
+
+# The load-test account and all users before it, two overlapping ranges and the newest users.
+DEFAULT_RANGES = ((None, 900002), (100000010, 100000040), (100000030, 100000050), (110000000, None))
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,12 +58,20 @@ def keyed_upsert(spark: SparkSession, tables_dir: str, log_path: str | None = No
     Each upsert batch is its own load, so delivering a batch again replaces it in the log.
     """
     path = log_path or os.path.join(new_run_dir(spark, "keyed_upsert"), "log")
-    write_load(_log(spark, tables_dir), path, BASE_LOAD)
+    start_log(_log(spark, tables_dir), path)
     upserts = read_table(spark, tables_dir, "auth_upserts")
     write_load(upserts, path, "batch_id")
     return V.latest_snapshot(read_log(spark, path))
 
 
+def stamped_upsert(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
+    """Save the upsert batches with versions of the log's own, so what is saved last wins; resolve it."""
+    path = log_path or os.path.join(new_run_dir(spark, "stamped_upsert"), "log")
+    start_log(_log(spark, tables_dir), path)
+    stamp_loads(read_table(spark, tables_dir, "auth_upserts"), path)
+    return V.latest_snapshot(read_log(spark, path))
+
+
 def read_at_version(spark: SparkSession, tables_dir: str, version: int | None = None) -> DataFrame:
     """Content written at exactly one version (default: the most written version)."""
     log = _log(spark, tables_dir)
@@ -107,9 +119,17 @@ def last_versions(
     return read_log(spark, rewrite_to)
 
 
-def key_lookup(spark: SparkSession, tables_dir: str, list_name: str = "watchlist") -> DataFrame:
-    """Current rows of the keys on a key list."""
-    return V.key_lookup(latest_snapshot(spark, tables_dir), read_table(spark, tables_dir, "key_lists"), list_name)
+def key_lookup(
+    spark: SparkSession, tables_dir: str, list_name: str = "watchlist", ranged: str | None = None
+) -> DataFrame:
+    """Current rows of the keys on a key list.
+
+    With ``ranged``, a table that ``write_key_ranges`` stored, only the key ranges that can hold a
+    listed key are read.
+    """
+    entries = V.list_entries(read_table(spark, tables_dir, "key_lists"), list_name)
+    log = _log(spark, tables_dir) if ranged is None else V.read_key_ranges(ranged, entries)
+    return V.latest_snapshot(V.named_writes(log, entries))
 
 
 def key_set_difference(
@@ -117,7 +137,8 @@ def key_set_difference(
 ) -> DataFrame:
     """Current rows of keys on one list and not on another."""
     lists = read_table(spark, tables_dir, "key_lists")
-    return V.key_set_difference(latest_snapshot(spark, tables_dir), lists, include, exclude)
+    named = V.named_writes(_log(spark, tables_dir), V.list_entries(lists, include))
+    return V.latest_snapshot(V.named_writes(named, V.list_entries(lists, exclude), "left_anti"))
 
 
 def key_range_scan(
@@ -130,6 +151,16 @@ def key_range_scan(
     return V.key_range_scan(_log(spark, tables_dir), lo, hi, prefix)
 
 
+def multi_range_scan(
+    spark: SparkSession, tables_dir: str, ranges: Sequence[tuple[int | None, int | None]] = DEFAULT_RANGES
+) -> DataFrame:
+    """Current rows whose user ids lie in any of several ranges, in one read.
+
+    Low bounds are inclusive, high ones exclusive, and None limits nothing. Ranges may overlap.
+    """
+    return V.multi_range_scan(_log(spark, tables_dir), ranges)
+
+
 def value_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current rows matching the default value predicate."""
     return V.value_filter(latest_snapshot(spark, tables_dir))
@@ -147,6 +178,21 @@ def write_key_ranges(spark: SparkSession, tables_dir: str, n: int = 5, path: str
     return spark.read.parquet(out)
 
 
+def erase_keys_job(
+    spark: SparkSession, tables_dir: str, list_name: str = "optout", path: str | None = None, n: int = 16
+) -> DataFrame:
+    """Erase all versions of the keys on a list from a table stored in key ranges; return what is left.
+
+    ``path`` is a table that ``write_key_ranges`` stored. Without it, the verification table is stored in a fresh
+    folder in ``n`` ranges first. Only ranges that can hold a listed key are rewritten.
+    """
+    if path is None:
+        path = os.path.join(new_run_dir(spark, "erase_keys_job"), "table")
+        V.write_key_ranges(_log(spark, tables_dir), path, n)
+    V.erase_keys(path, V.list_entries(read_table(spark, tables_dir, "key_lists"), list_name))
+    return spark.read.parquet(path).drop("rangeId")
+
+
 # ---------------------------------------------------------------------------------------------
 # Binary cells
 

@@ -30,6 +30,12 @@ KEYED_UPSERT = _resolve(
     "SELECT * FROM auth_versions UNION ALL SELECT * EXCLUDE (batch_id) FROM auth_upserts"
 )
 
+# The upserts' own versions don't count: batches are saved in order, after all stored writes.
+STAMPED_UPSERT = _resolve(
+    """SELECT * REPLACE ((0, version) AS version) FROM auth_versions
+    UNION ALL SELECT * EXCLUDE (batch_id) REPLACE ((1, batch_id) AS version) FROM auth_upserts"""
+)
+
 READ_AT_VERSION = _resolve(
     "SELECT * FROM auth_versions",
     "version = (SELECT version FROM auth_versions GROUP BY version ORDER BY count(*) DESC, version LIMIT 1)",
@@ -79,6 +85,13 @@ KEY_SET_DIFFERENCE = f"SELECT * FROM ({LATEST_SNAPSHOT}) s WHERE {_named('watchl
 
 KEY_RANGE_SCAN = LATEST_SNAPSHOT
 
+MULTI_RANGE_SCAN = f"""
+SELECT * FROM ({LATEST_SNAPSHOT}) s
+WHERE user_id < 900002 OR user_id BETWEEN 100000010 AND 100000049 OR user_id >= 110000000
+"""
+
+ERASE_KEYS_JOB = f"SELECT * FROM auth_versions s WHERE NOT {_named('optout')}"
+
 VALUE_FILTER = f"""
 SELECT * FROM ({LATEST_SNAPSHOT}) s
 WHERE coalesce(state = '30' AND (channel_id IN (1, 3, 5) OR detail LIKE '%café') AND NOT starts_with(item_code, 'BANK'), false)

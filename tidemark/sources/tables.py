@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,3 +37,43 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return os.path.join(shared_dir(spark), "tidemark", job, uuid.uuid4().hex)
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder that all executors share, and read it back.
+
+    It cuts the lineage: what reads it more than once, or after a lost executor, costs a reread.
+    """
+    path = os.path.join(new_run_dir(df.sparkSession, job), "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, held: DataFrame, order: Sequence[str] = ()) -> None:
+    """Replace whole partitions of the table at ``path`` by ``rows``, which may be read from that table.
+
+    ``held`` names in ``column`` the partitions to replace; one that gets no row becomes empty. All other
+    partitions stay as they are stored, unless ``rows`` has rows for them. Running it again after a
+    failure gives the same table. Files are sorted by ``order``.
+    """
+    staged = stage(rows, "replaced-partitions")
+    emptied = held.select(column).distinct().join(staged.select(column).distinct(), column, "left_anti").collect()
+    (
+        staged.sortWithinPartitions(column, *order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )
+    for row in emptied:
+        staged.drop(column).limit(0).write.mode("overwrite").parquet(os.path.join(path, f"{column}={row[0]}"))
