@@ -14,6 +14,9 @@ SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
+# First second of the year 1 UTC in epoch seconds; earlier instants are no Spark timestamps.
+MIN_EPOCH_SECONDS = -62135596800
+
 # Largest envelope time accepted: 9999-12-31 23:59:59 UTC in epoch seconds.
 MAX_EPOCH_SECONDS = 253402300799
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import (
@@ -19,7 +19,7 @@ from tidemark.functions.times import (
     seconds_between,
     utc_date,
 )
-from tidemark.schemas import REGISTRATION, TOTAL_REGISTRATIONS
+from tidemark.schemas import DELETE, REGISTRATION, TOTAL_REGISTRATIONS, VERIFIED_STATE
 from tidemark.sources.channels import bounded_broadcast
 from tidemark.sources.messages import MESSAGE_ID
 
@@ -47,9 +47,16 @@ def minute_window(as_of: datetime) -> tuple[datetime, datetime]:
     return m - timedelta(minutes=1), m
 
 
-def in_window(col: str, start: datetime, end: datetime):
-    """Half-open range predicate on a timestamp column, simple enough to reach the Parquet scan."""
-    return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end))
+def in_span(col: str, start: datetime | None, end: datetime | None) -> Column:
+    """start <= column < end for aware datetimes, where None limits nothing."""
+    later = F.lit(True) if start is None else F.col(col) >= F.lit(start)
+    return later if end is None else later & (F.col(col) < F.lit(end))
+
+
+def in_days(col: str, start: datetime | None, end: datetime | None) -> Column:
+    """True for the UTC dates that [start, end) touches, to read only their partitions."""
+    later = F.lit(True) if start is None else F.col(col) >= F.lit(start.astimezone(timezone.utc).date())
+    return later if end is None else later & (F.col(col) <= F.lit(end.astimezone(timezone.utc).date()))
 
 
 def publish_minute(indicators: DataFrame, channels: DataFrame, as_of: datetime) -> DataFrame:
@@ -59,7 +66,7 @@ def publish_minute(indicators: DataFrame, channels: DataFrame, as_of: datetime)
     a stored indicator table it prunes files and row groups.
     """
     start, end = minute_window(as_of)
-    return minute_indicators(enrich_channel(indicators.where(in_window("ts", start, end)), channels))
+    return minute_indicators(enrich_channel(indicators.where(in_span("ts", start, end)), channels))
 
 
 def total_registrations(first_registrations: DataFrame, channels: DataFrame) -> DataFrame:
@@ -149,6 +156,25 @@ def unmatched_channels(indicators: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
+def verification_outcomes(auth_rows: DataFrame) -> DataFrame:
+    """Verifications started per UTC day and kind, how many of them succeeded, and how long that took.
+
+    A verification is followed by its id through all its changes, on whatever day. Its first change in log order tells
+    when and of which kind it was started. Output: day, authItemCode, started, verified and meanSeconds from the start
+    to the first success (null without one). Copies of messages change nothing.
+    """
+    first = F.min(F.struct("ts", "partition", "offset", "createTime", "authItemCode"))
+    success = (F.col("operation") != F.lit(DELETE)) & (F.col("state") == F.lit(VERIFIED_STATE))
+    followed = auth_rows.where(F.col("id").isNotNull()).groupBy("id").agg(
+        first.alias("first"), F.min(F.when(success, F.col("ts"))).alias("verifiedAt")
+    )
+    return followed.groupBy(utc_date("first.createTime").alias("day"), F.col("first.authItemCode").alias("authItemCode")).agg(
+        F.count(F.lit(1)).alias("started"),
+        F.count("verifiedAt").alias("verified"),
+        F.avg(seconds_between("verifiedAt", "first.createTime")).alias("meanSeconds"),
+    )
+
+
 def change_volume_per_minute(parsed: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Messages per (UTC minute of change time, table, operation), and how many arrived late.
 

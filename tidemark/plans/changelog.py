@@ -8,15 +8,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tidemark.functions.times import minute_start
-from tidemark.operators import changes, cohorts, metrics, mirrors
+from tidemark.operators import changes, cohorts, history, metrics, mirrors, state_size
 from tidemark.sources.channels import read_channels
 from tidemark.sources.messages import decode_messages as _decode
 from tidemark.sources.messages import dedup_messages as _dedup
 from tidemark.sources.messages import read_messages
-from tidemark.sources.tables import new_run_dir
+from tidemark.sources.tables import new_run_dir, read_if_exists, stage
 from tidemark.schemas import REGISTRATION
 
 # ---------------------------------------------------------------------------------------------
@@ -235,7 +234,7 @@ def unmatched_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     """Share of each registration-day cohort with an app session on each of the next days."""
-    events = _events(spark, tables_dir)
+    events = stage(_events(spark, tables_dir), "cohort_retention")
     firsts = cohorts.dedup_registrations_from_events(events)
     return metrics.cohort_retention(firsts, events, read_channels(spark, tables_dir), days)
 
@@ -245,6 +244,36 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.quarantine_summary(read_messages(spark, tables_dir))
 
 
+def verification_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verifications started and passed per day and kind, and the mean time to pass."""
+    return metrics.verification_outcomes(changes.auth_rows_from(_parsed(spark, tables_dir)))
+
+
+def stream_state_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of per-user state that the indicator stream holds after each hourly micro-batch, by day."""
+    events = _events(spark, tables_dir).select("userId", "ts", "msg_time", "eventType")
+    return state_size.stream_state_size(stage(events, "stream_state_size"), read_messages(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# History of the user table
+
+
+def user_history_job(
+    spark: SparkSession, tables_dir: str, path: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Write the history of the user table, one row per user and interval of equal values; return it."""
+    rows = stage(changes.user_rows_from(_parsed(spark, tables_dir)), "user_rows")
+    out = path or os.path.join(new_run_dir(spark, "user_history_job"), "history")
+    history.user_history(rows).write.mode(mode).parquet(out)
+    return spark.read.parquet(out)
+
+
+def bootstrap_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bootstrap rows of the user table compared with what the log had said about the user."""
+    return history.bootstrap_audit(stage(user_rows(spark, tables_dir), "user_rows"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Source-table mirrors
 
@@ -257,12 +286,7 @@ def _mirror_table(spark: SparkSession, job: str, rows: DataFrame, key: str, colu
                   table: str | None) -> DataFrame:
     """Upsert the log's changes into the mirror table at ``table`` (new if absent) and return it."""
     path = table or os.path.join(new_run_dir(spark, job), "mirror")
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        current = None
+    current = read_if_exists(spark, path)
     if current is not None:
         merged = mirrors.merge_into(current, rows, key, columns)
         staged = f"{path}.next-{uuid.uuid4().hex}"

@@ -359,3 +359,68 @@ LEFT JOIN back b ON b.day = z.day AND b.channelType IS NOT DISTINCT FROM z.chann
 QUARANTINE_SUMMARY = _with("""
 SELECT date_trunc('hour', msg_time) AS hour, reason, count(*) AS messages FROM rows WHERE reason IS NOT NULL GROUP BY ALL
 """)
+
+VERIFICATION_OUTCOMES = _with("""
+SELECT CAST(started_at AS DATE) AS day, item AS authItemCode, count(*) AS started, count(done) AS verified,
+       avg(epoch_us(done) - epoch_us(started_at)) / 1e6 AS meanSeconds
+FROM (
+  SELECT id, arg_min(row_time, (ts, "partition", "offset")) AS started_at,
+         arg_min(auth_item_code, (ts, "partition", "offset")) AS item,
+         min(ts) FILTER (WHERE op <> 'delete' AND state = '30') AS done
+  FROM good WHERE tbl = 'cl_new_user_auth' AND id IS NOT NULL GROUP BY id)
+GROUP BY ALL
+""")
+
+# Every batch is compared with every user-day, as a stream would hold them.
+STREAM_STATE_SIZE = _with("""
+, arrivals AS (SELECT DISTINCT date_trunc('hour', timezone('UTC', "timestamp")) AS batchHour FROM change_messages),
+marks AS (
+  SELECT batchHour, (SELECT max(ts) FROM events e WHERE date_trunc('hour', e.msg_time) < a.batchHour) - INTERVAL 1 DAY AS mark
+  FROM arrivals a
+),
+seen AS (
+  SELECT userId, day, min(date_trunc('hour', msg_time)) AS first,
+         min(date_trunc('hour', msg_time)) FILTER (WHERE eventType = 'NEW_USER_REGISTER') AS reg
+  FROM events GROUP BY ALL
+)
+SELECT batchHour, day, count(*) AS stateRows, count(*) FILTER (WHERE reg <= batchHour) AS registered
+FROM marks JOIN seen ON first <= batchHour AND (mark IS NULL OR day + INTERVAL 1 DAY > mark)
+GROUP BY ALL
+""")
+
+USER_HISTORY_JOB = _with("""
+, changes AS (
+  SELECT id, ts, op = 'delete' AS gone, row_time, channel_id, source FROM good WHERE tbl = 'cl_user'
+  QUALIFY row_number() OVER (PARTITION BY id, ts ORDER BY "partition" DESC, "offset" DESC) = 1
+),
+states AS (SELECT id, ts, CASE WHEN NOT gone THEN {'r': row_time, 'c': channel_id, 's': source} END AS state FROM changes),
+turns AS (
+  SELECT * FROM states WINDOW w AS (PARTITION BY id ORDER BY ts)
+  QUALIFY row_number() OVER w = 1 OR state IS DISTINCT FROM lag(state) OVER w
+)
+SELECT id, state.r AS registerTime, state.c AS channelId, state.s AS source, ts AS validFrom, validTo
+FROM (SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS validTo FROM turns) WHERE state IS NOT NULL
+""")
+
+BOOTSTRAP_AUDIT_JOB = _with("""
+, users AS (
+  SELECT "partition" AS p, "offset" AS o, ts, id, op, row_time AS r, channel_id AS c, source AS s, modified_time AS m
+  FROM good WHERE tbl = 'cl_user'
+),
+pairs AS (
+  SELECT b.*, l.op AS lop, l.r AS lr, l.c AS lc, l.s AS ls, l.m AS lm
+  FROM users b LEFT JOIN users l ON l.id = b.id AND l.op <> 'bootstrap-insert' AND (l.ts, l.p, l.o) < (b.ts, b.p, b.o)
+  WHERE b.op = 'bootstrap-insert'
+  QUALIFY row_number() OVER (PARTITION BY b.p, b.o ORDER BY (l.ts, l.p, l.o) DESC NULLS LAST) = 1
+),
+compared AS (
+  SELECT *, lop IS NULL OR lop = 'delete' AS missing, list_filter([
+    CASE WHEN r IS DISTINCT FROM lr THEN 'registerTime' END, CASE WHEN c IS DISTINCT FROM lc THEN 'channelId' END,
+    CASE WHEN s IS DISTINCT FROM ls THEN 'source' END, CASE WHEN m IS DISTINCT FROM lm THEN 'modifiedTime' END
+  ], lambda x: x IS NOT NULL) AS d FROM pairs
+)
+SELECT p AS "partition", o AS "offset", id,
+       CASE WHEN missing THEN 'missing' WHEN len(d) > 0 THEN 'different' ELSE 'equal' END AS status,
+       CASE WHEN missing THEN [] ELSE d END AS differing
+FROM compared
+""")
