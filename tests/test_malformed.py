@@ -3,6 +3,8 @@
 Every record here is made up for the test, including the deliberately broken ones.
 """
 
+import json
+
 from messages import envelope, epoch, fmt, frame, message
 from tidemark.operators import changes
 
@@ -28,6 +30,8 @@ CASES = [
     (14, envelope("cl_order", "insert", TS, {"remark": "no user id"}), None),
     (15, envelope("cl_user", "table-alter", TS, sql="ALTER TABLE cl_user ADD c int"), None),
     (16, envelope("cl_user", "insert", TS, "not an object"), "bad payload"),
+    (60, envelope("cl_user", "insert", TS, json.dumps(USER)), "bad payload"),
+    (61, envelope("cl_user", "insert", TS, USER | {"data": "{"}), None),
     (17, envelope("cl_user", "insert", TS, USER | {"id": -7}), "bad payload"),
     (18, envelope("cl_user", "insert", TS, USER | {"regist_time": fmt(TS) + ".125"}), None),
 ]
@@ -43,7 +47,7 @@ def test_reasons(spark):
 def test_accepted_records_are_typed(spark):
     msgs = frame(spark, [message(o, v) for o, v, _ in CASES])
     rows = {r.offset: r for r in changes.user_rows(msgs).collect()}
-    assert set(rows) == {11, 12, 13, 18}
+    assert set(rows) == {11, 12, 13, 18, 61}
     assert all(r.id == 7 for r in rows.values())
     assert rows[18].registerTime.microsecond == 125000
 
@@ -67,3 +71,10 @@ def test_ts_must_be_a_json_integer(spark):
     rows = [message(0, base | {"ts": str(TS)}), message(1, base | {"ts": TS + 0.5}), message(2, base | {"ts": -1})]
     got = {r.offset: r.reason for r in changes.reject_bad_records(frame(spark, rows)).collect()}
     assert got == {0: "bad envelope", 1: "bad envelope", 2: "bad envelope"}
+
+
+def test_string_members_keep_their_quotes(spark):
+    texts = [json.dumps(USER), "[1]", "5", 'a "b"', 5, [1, "x"], {"data": "{}"}, {}]
+    log = frame(spark, [message(k, envelope("cl_order", "insert", TS, t)) for k, t in enumerate(texts)])
+    got = {r.offset: json.loads(r.data) for r in changes.cdc_envelopes(log).collect()}
+    assert got == dict(enumerate(texts))

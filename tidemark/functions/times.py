@@ -91,7 +91,10 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
 
 
 def format_utc(ts: Column | str) -> Column:
-    """An instant as 'yyyy-MM-dd HH:mm:ss' UTC text, whatever the session time zone; null stays null."""
+    """An instant as 'yyyy-MM-dd HH:mm:ss' UTC text, whatever the session time zone; null stays null.
+
+    A fraction of a second is added as six digits, if there is one.
+    """
     ts = _col(ts)
     s = F.unix_seconds(ts)
     day = F.date_from_unix_date(((s - F.pmod(s, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("int"))
@@ -103,4 +106,6 @@ def format_utc(ts: Column | str) -> Column:
         (F.pmod(second_of_day, F.lit(3600)) / 60).cast("int"),
         F.pmod(second_of_day, F.lit(60)).cast("int"),
     )
-    return F.when(ts.isNotNull(), text)
+    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
+    fraction = F.when(micros > 0, F.format_string(".%06d", micros)).otherwise(F.lit(""))
+    return F.when(ts.isNotNull(), F.concat(text, fraction))

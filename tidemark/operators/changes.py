@@ -57,6 +57,17 @@ def parse_once(json_text: Column, schema) -> Column:
     return F.inline(F.array(F.from_json(json_text, schema)))
 
 
+def _member_text(value_text: Column) -> Column:
+    """``data`` as the JSON text of that member: the parser drops the quotes of a JSON string, this restores them.
+
+    Only a message with a quoted member of that name is looked at again.
+    """
+    suspect = value_text.rlike(r'"data"\s*:\s*"')
+    as_written = F.get_json_object(value_text, "$").contains(F.concat(F.lit('"data":'), F.col("data")))
+    quoted = F.to_json(F.array("data"))
+    return F.when(suspect & ~as_written, F.substring(quoted, F.lit(2), F.length(quoted) - 2)).otherwise(F.col("data"))
+
+
 def parse_changes(messages: DataFrame) -> DataFrame:
     """Parse every message into envelope and payload columns plus a quarantine reason.
 
@@ -84,7 +95,7 @@ def parse_changes(messages: DataFrame) -> DataFrame:
         F.lower(F.col("table")).alias("table"),
         F.lower(F.col("type")).alias("operation"),
         F.when(envelope_ok, F.timestamp_seconds(F.col("ts"))).alias("ts"),
-        "data",
+        _member_text(F.col("value_text")).alias("data"),
         F.coalesce(envelope_ok, F.lit(False)).alias("envelope_ok"),
     )
     tracked = (
@@ -335,12 +346,7 @@ def valid_changes(messages: DataFrame) -> DataFrame:
 # User events
 
 
-def events_from(parsed: DataFrame) -> DataFrame:
-    """User events of parsed changes, copies kept, with message identity and arrival time.
-
-    Registrations give NEW_USER_REGISTER with their channel; verified verifications give their
-    item code exactly as written with channel 0; sessions give APP_SESSION with channel 0.
-    """
+def _event_columns() -> list[Column]:
     table = F.col("table")
     event_type = (
         F.when(table == F.lit(USER_TABLE), F.lit(REGISTRATION))
@@ -348,14 +354,26 @@ def events_from(parsed: DataFrame) -> DataFrame:
         .otherwise(F.lit(APP_SESSION))
     )
     channel = F.when(table == F.lit(USER_TABLE), F.col("channelId")).otherwise(F.lit(0).cast("bigint"))
-    return parsed.where(_event_rule()).select(
-        *MESSAGE_ID,
-        "msg_time",
-        "userId",
-        "ts",
-        "rowTime",
-        channel.alias("channelId"),
-        event_type.alias("eventType"),
+    return [F.col("userId"), F.col("ts"), F.col("rowTime"), channel.alias("channelId"), event_type.alias("eventType")]
+
+
+def events_from(parsed: DataFrame) -> DataFrame:
+    """User events of parsed changes, copies kept, with message identity and arrival time.
+
+    Registrations give NEW_USER_REGISTER with their channel; verified verifications give their
+    item code exactly as written with channel 0; sessions give APP_SESSION with channel 0.
+    """
+    return parsed.where(_event_rule()).select(*MESSAGE_ID, "msg_time", *_event_columns())
+
+
+def events_and_rejects(parsed: DataFrame) -> DataFrame:
+    """User events and unreadable messages of parsed changes in one pass, copies kept.
+
+    Rows with a ``reason`` are rejects and carry the message ``value``; the others are events.
+    """
+    value = F.when(F.col("reason").isNotNull(), F.col("value_text")).alias("value")
+    return parsed.where(_event_rule() | F.col("reason").isNotNull()).select(
+        *MESSAGE_ID, "msg_time", *_event_columns(), "reason", value
     )
 
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -77,3 +78,13 @@ def replace_partitions(rows: DataFrame, path: str, column: str, held: DataFrame,
     )
     for row in emptied:
         staged.drop(column).limit(0).write.mode("overwrite").parquet(os.path.join(path, f"{column}={row[0]}"))
+
+
+def write_in_order(df: DataFrame, path: str, column: str) -> None:
+    """Store ``df`` as one file per value of ``column``, written in increasing order.
+
+    A file stream with one file per trigger then replays each value as a micro-batch of its own. A value's rows
+    should be few enough for one micro-batch.
+    """
+    for row in df.select(column).distinct().orderBy(column).collect():
+        df.where(F.col(column) == row[0]).coalesce(1).write.mode("append").parquet(path)
