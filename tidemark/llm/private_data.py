@@ -21,12 +21,13 @@ from tidemark.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 # Tokens that may be an identifier: they hold a digit or an at sign, spelled out or not.
-_CANDIDATE = re.compile(r"[^\s0-9@]*(?:[0-9@]|\[at\]|\(at\))[^\s]*")
+# Each is looked through once, from its start, so that texts without blanks stay linear.
+_CANDIDATE = re.compile(r"(?<!\S)(?:[^\s0-9@\[(]++|(?!\[at\]|\(at\))[\[(])*+(?:[0-9@]|\[at\]|\(at\))\S*+")
 # Identifiers with blanks inside: numbers in groups, and addresses with the at sign spelled out.
 _GROUPS = re.compile(r"(?<![0-9])\(?[0-9]+\)?(?:[\x20./-]{1,2}\(?[0-9]+\)?)+")
 _SPELLED = re.compile(r"(?<![\w.%+-])[\w.%+-]++\x20?[\[(]at[\])]\x20?[\w-]+(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[\w-]+)*")
