@@ -200,3 +200,19 @@ def test_linked_vectors_match_brute_force(spark):
     found = rows(linked_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")), "vec_id")
     assert [found[k].n_links for k in range(len(x))] == links.tolist()
     assert all(found[k].n_links == 0 and found[k].kept for k in range(900, 905)) and found[40].component_id == 0
+
+
+def test_quality_tells_prose_from_random_letters_in_a_second_script(spark):
+    cyrillic = {ord(a): chr(0x430 + k) for k, a in enumerate("abcdefghijklmnopqrstuvwxyz")}
+    letters = [chr(0x430 + k) for k in range(26)]
+
+    def noise(seed):
+        picks = np.random.default_rng(seed)
+        return " ".join("".join(picks.choice(letters, size)) for size in picks.integers(4, 9, 60))
+
+    data = [(k, prose(k, 80), "en") for k in range(300)] + [(k, prose(k, 80).translate(cyrillic), "xx") for k in range(300, 360)]
+    data += [(k, noise(k), "xx") for k in range(400, 410)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string")
+    found = rows(judge_quality(docs, docs.where("doc_id < 350").select("doc_id")))
+    assert max(found[k].perplexity for k in range(350, 360)) < 0.5 * min(found[k].perplexity for k in range(400, 410))
+    assert not any(found[k].kept for k in range(400, 410))

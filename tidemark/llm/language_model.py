@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import BASE, Words, fold, mix, slices, stage
 from tidemark.sources.tables import read_table
 
-CHUNK_BYTES, SHARD_BYTES, FLUSH_TOKENS = 16 << 20, 16 << 20, 3_000_000
+CHUNK_BYTES, SHARD_BYTES, FLUSH_TOKENS = 8 << 20, 16 << 20, 1_500_000
 FREQUENCIES = 16  # context-frequency buckets, by powers of two
 GRID = 10  # histogram cells per power of ten
 FOLDS, HELD_OUT = 10, 0
