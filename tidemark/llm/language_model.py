@@ -20,6 +20,7 @@ from tidemark.sources.tables import read_table
 
 CHUNK_BYTES, SHARD_BYTES, FLUSH_TOKENS = 8 << 20, 16 << 20, 1_500_000
 FREQUENCIES = 16  # context-frequency buckets, by powers of two
+PART_BYTES = 1 << 20  # of text hashed at once, which takes many times as much
 GRID = 10  # histogram cells per power of ten
 FOLDS, HELD_OUT = 10, 0
 END = np.uint64(0x9E6C63D0876A9A35)
@@ -39,7 +40,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 def _sliced_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``_tokens`` of a whole chunk, made from a few MB of text at a time: hashing takes many times a text's size."""
-    parts = [_tokens(p.column("text")) for p in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))] or [_tokens(texts)]
+    parts = [_tokens(p.column("text")) for p in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), size=PART_BYTES)] or [_tokens(texts)]
     begin = np.cumsum([0, *(len(p[0]) for p in parts)])
     first = np.concatenate([[0], *(p[3][1:] + b for p, b in zip(parts, begin[:-1], strict=True))])
     return *(np.concatenate([p[k] for p in parts]) for k in range(3)), first
@@ -83,7 +84,7 @@ def _gather_counts(docs: DataFrame, shards: int) -> DataFrame:
             held.clear()
 
         size = 0
-        for part in slices(batches):
+        for part in slices(batches, size=PART_BYTES):
             unigrams, bigrams, _, first = _tokens(part.column("text"))
             per_doc = np.diff(first)
             held.append((np.repeat(part.column("chunk").to_numpy(), per_doc), np.repeat(part.column("learn").to_numpy(zero_copy_only=False), per_doc), unigrams, bigrams))
