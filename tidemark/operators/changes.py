@@ -68,17 +68,19 @@ def _member_text(value_text: Column) -> Column:
     return F.when(suspect & ~as_written, F.substring(quoted, F.lit(2), F.length(quoted) - 2)).otherwise(F.col("data"))
 
 
-def parse_changes(messages: DataFrame) -> DataFrame:
+def parse_changes(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every message into envelope and payload columns plus a quarantine reason.
 
     Output columns: the message identity, ``msg_time`` (message timestamp), ``value_text``,
     envelope members (``database``, ``table_raw``, ``table`` and ``operation`` in lower case,
     ``ts``, ``data``), typed payload members and ``reason`` (null for readable messages).
-    Copies of a message stay; callers that count messages dedup on the message identity.
+    Copies of a message stay; callers that count messages dedup on the message identity. ``keep`` names
+    message columns to carry along.
     """
     value_text = F.col("value").cast("string")
     env = messages.select(
         *MESSAGE_ID,
+        *keep,
         F.col("timestamp").alias("msg_time"),
         value_text.alias("value_text"),
         parse_once(value_text, ENVELOPE_SCHEMA),
@@ -88,6 +90,7 @@ def parse_changes(messages: DataFrame) -> DataFrame:
     )
     df = env.select(
         *MESSAGE_ID,
+        *keep,
         "msg_time",
         "value_text",
         "database",
@@ -115,6 +118,7 @@ def parse_changes(messages: DataFrame) -> DataFrame:
     data_is_object = F.col("data").isNotNull() & F.col("data").startswith("{")
     typed_columns = [
         *MESSAGE_ID,
+        *keep,
         "msg_time",
         "value_text",
         "database",
@@ -342,6 +346,25 @@ def valid_changes(messages: DataFrame) -> DataFrame:
     return _dedup(narrow).select(*ENVELOPE_COLUMNS)
 
 
+def column_audit(messages: DataFrame) -> DataFrame:
+    """Each column value that an update of any table replaced, as text: the old and the new value.
+
+    Output: partition, offset, database, table, ts, rowId (the message key's only ``pk.`` member, else null),
+    column, oldValue and newValue. Updates without an object of old values give no row.
+    """
+    updates = parse_changes(messages, ("key",)).where(F.col("ts").isNotNull() & (F.col("operation") == F.lit(UPDATE)))
+    updates = _dedup(updates.select(*MESSAGE_ID, "database", "table", "ts", "key", "value_text"))
+    members = "data map<string, string>, old map<string, string>"
+    read = updates.select("*", parse_once(F.col("value_text"), members)).where(F.col("data").isNotNull())
+    named = F.map_filter(F.from_json(F.col("key").cast("string"), "map<string, string>"), lambda k, _: k.startswith("pk."))
+    row_id = F.when(F.size(named) == 1, F.get(F.map_values(named), F.lit(0)))
+    changed = read.select("*", row_id.alias("rowId"), F.explode("old").alias("column", "oldValue"))
+    return changed.select(
+        "partition", "offset", "database", "table", "ts", "rowId", "column", "oldValue",
+        F.try_element_at("data", F.col("column")).alias("newValue"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # User events
 

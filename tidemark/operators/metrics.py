@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import (
+    SECONDS_PER_DAY,
     day_start,
     hour_start,
     minute_start,
     seconds_between,
     utc_date,
 )
-from tidemark.schemas import DELETE, REGISTRATION, TOTAL_REGISTRATIONS, VERIFIED_STATE
+from tidemark.schemas import APP_SESSION, DELETE, REGISTRATION, TOTAL_REGISTRATIONS, VERIFIED_STATE
 from tidemark.sources.channels import bounded_broadcast
 from tidemark.sources.messages import MESSAGE_ID
 
@@ -233,3 +234,55 @@ def cohort_retention(first_registrations: DataFrame, events: DataFrame, channels
         F.coalesce(F.col("returned"), F.lit(0)).cast("bigint").alias("returned"),
         (F.coalesce(F.col("returned"), F.lit(0)) / F.col("registrants")).cast("double").alias("rate"),
     )
+
+
+def daily_active_users(events: DataFrame, channels: DataFrame) -> DataFrame:
+    """Users with an app session per UTC day and channel type, and those of them who registered that day.
+
+    A user belongs to the channel of the first registration in the whole log. The type is null if there is none, or if
+    the dimension doesn't know it; a channel stored with two types counts its users under each.
+    """
+    is_registration = F.col("eventType") == F.lit(REGISTRATION)
+    days = events.groupBy("userId", utc_date("ts").alias("day")).agg(
+        F.max(F.col("eventType") == F.lit(APP_SESSION)).alias("active"),
+        F.max(is_registration).alias("isNew"),
+        F.min(F.when(is_registration, F.struct("ts", "partition", "offset", "channelId"))).alias("first"),
+    )
+    first = F.min("first").over(Window.partitionBy("userId"))  # one row per day of a user
+    active = days.withColumn("channelId", first["channelId"]).where("active")
+    types = channels.where(F.col("channelType").isNotNull()).distinct()
+    return active.join(bounded_broadcast(types), "channelId", "left").groupBy("day", "channelType").agg(
+        F.count(F.lit(1)).alias("activeUsers"), F.sum(F.col("isNew").cast("bigint")).alias("newUsers")
+    )
+
+
+def milestone_paths(first_occurrences: DataFrame) -> DataFrame:
+    """Which milestone follows which on the day of registration, for how many users and how soon.
+
+    ``nextEventType`` and ``meanSeconds`` are null where a user's day ends. A user has one row per event type and day,
+    so the windows stay small.
+    """
+    day = Window.partitionBy("userId", utc_date("ts")).orderBy("ts", "partition", "offset")
+    following = F.lead(F.struct("eventType", "ts")).over(day)
+    steps = first_occurrences.withColumn("next", following)
+    return steps.groupBy("eventType", F.col("next.eventType").alias("nextEventType")).agg(
+        F.count(F.lit(1)).alias("users"), F.avg(seconds_between("next.ts", "ts")).alias("meanSeconds")
+    )
+
+
+def registration_watch(hourly: DataFrame, days: int = 7) -> DataFrame:
+    """Each hour's registrations per channel type beside their mean in the same hour of the ``days`` days before.
+
+    ``hourly`` has hour, channelType and registrations (above 0). A type that falls silent keeps rows with 0
+    registrations as long as one of its comparison hours had some. Hours before the first one aren't compared with.
+    """
+    first, last = hourly.agg(F.min(F.unix_seconds("hour")), F.max(F.unix_seconds("hour"))).first()
+    later = hourly.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    second = F.unix_seconds("hour") + F.col("later") * SECONDS_PER_DAY
+    sums = later.where(second <= F.lit(last)).groupBy(F.timestamp_seconds(second).alias("hour"), "channelType").agg(
+        F.sum(F.when(F.col("later") == 0, F.col("registrations")).otherwise(0)).alias("registrations"),
+        F.sum(F.when(F.col("later") > 0, F.col("registrations")).otherwise(0)).alias("before"),
+    )
+    compared = F.least(F.lit(days), F.floor((F.unix_seconds("hour") - F.lit(first)) / SECONDS_PER_DAY))
+    usual = F.when(compared > 0, F.col("before") / compared)
+    return sums.select("hour", "channelType", "registrations", usual.alias("usual"))

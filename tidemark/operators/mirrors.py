@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.schemas import DELETE
+from tidemark.schemas import DELETE, VERIFIED_STATE
 
 
 PLACE = ("ts", "partition", "offset")
@@ -72,3 +72,21 @@ def cdc_auth_mirror(auth_rows: DataFrame) -> DataFrame:
 def cdc_session_mirror(session_rows: DataFrame) -> DataFrame:
     """Current app sessions, one per user: userId, lastAccessTime, status, ts."""
     return mirror(session_rows, "userId", ("lastAccessTime", "status"))
+
+
+def user_profiles(users: DataFrame, auths: DataFrame, sessions: DataFrame, channels: DataFrame) -> DataFrame:
+    """One row per current user: registration, channel types, verified items and last app access.
+
+    Takes the three mirrors and the channel dimension. Both lists are sorted by code point and empty if
+    nothing belongs in them; each is bounded by the number of types or item codes.
+    """
+    def listed(column: str) -> Column:
+        return F.array_sort(F.collect_set(column))
+
+    none = F.array().cast("array<string>")
+    types = channels.groupBy("channelId").agg(listed("channelType").alias("channelTypes"))
+    items = auths.where(F.col("state") == F.lit(VERIFIED_STATE)).groupBy("userId").agg(listed("authItemCode").alias("verifiedItems"))
+    access = sessions.select("userId", F.col("lastAccessTime").alias("lastAccess"))
+    joined = users.withColumnRenamed("id", "userId").join(types, "channelId", "left").join(items, "userId", "left").join(access, "userId", "left")
+    lists = [F.coalesce(c, none).alias(c) for c in ("channelTypes", "verifiedItems")]
+    return joined.select("userId", "registerTime", "channelId", *lists, "lastAccess")

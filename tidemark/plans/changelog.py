@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import minute_start
+from tidemark.functions.times import hour_start, minute_start
 from tidemark.operators import changes, cohorts, history, metrics, mirrors, state_size
 from tidemark.sources.channels import read_channels
 from tidemark.sources.messages import decode_messages as _decode
@@ -249,6 +249,23 @@ def verification_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.verification_outcomes(changes.auth_rows_from(_parsed(spark, tables_dir)))
 
 
+def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who opened the app per day and channel type, and those of them who registered that day."""
+    return metrics.daily_active_users(_events(spark, tables_dir), read_channels(spark, tables_dir))
+
+
+def milestone_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which milestone follows which on the registration day, for how many users and how soon."""
+    return metrics.milestone_paths(first_occurrences(spark, tables_dir))
+
+
+def registration_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly registrations per channel type beside those of the same hour in the week before."""
+    minutes = minute_indicators(spark, tables_dir).where(F.col("eventType") == F.lit(REGISTRATION))
+    hourly = minutes.groupBy(hour_start("ts").alias("hour"), "channelType").agg(F.sum("quantity").alias("registrations"))
+    return metrics.registration_watch(stage(hourly, "registration_watch"))
+
+
 def stream_state_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of per-user state that the indicator stream holds after each hourly micro-batch, by day."""
     events = _events(spark, tables_dir).select("userId", "ts", "msg_time", "eventType")
@@ -316,3 +333,28 @@ def cdc_session_mirror(spark: SparkSession, tables_dir: str, table: str | None =
     """Current content of the app-session table, upserted into a mirror table."""
     rows = changes.session_rows_from(_parsed(spark, tables_dir))
     return _mirror_table(spark, "cdc_session_mirror", rows, "userId", ("lastAccessTime", "status"), table)
+
+
+def user_profile_job(
+    spark: SparkSession, tables_dir: str, path: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Write one current row per user with registration, channel types, verified items and last app access."""
+    parsed = stage(_parsed(spark, tables_dir).drop("value_text", "data"), "user_profile_job")
+    profiles = mirrors.user_profiles(
+        mirrors.cdc_user_mirror(changes.user_rows_from(parsed)),
+        mirrors.cdc_auth_mirror(changes.auth_rows_from(parsed)),
+        mirrors.cdc_session_mirror(changes.session_rows_from(parsed)),
+        read_channels(spark, tables_dir),
+    )
+    out = path or os.path.join(new_run_dir(spark, "user_profile_job"), "profiles")
+    profiles.write.mode(mode).parquet(out)
+    return spark.read.parquet(out)
+
+
+def column_audit_job(
+    spark: SparkSession, tables_dir: str, path: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Write an audit trail of all column values that updates replaced, with old and new value."""
+    out = path or os.path.join(new_run_dir(spark, "column_audit_job"), "audit")
+    changes.column_audit(read_messages(spark, tables_dir)).write.mode(mode).parquet(out)
+    return spark.read.parquet(out)

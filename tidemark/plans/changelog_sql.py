@@ -424,3 +424,61 @@ SELECT p AS "partition", o AS "offset", id,
        CASE WHEN missing THEN [] ELSE d END AS differing
 FROM compared
 """)
+
+DAILY_ACTIVE_USERS = _with("""
+, home AS (SELECT userId, arg_min({'c': channelId}, (ts, "partition", "offset")).c AS c FROM events WHERE eventType = 'NEW_USER_REGISTER' GROUP BY 1),
+types AS (SELECT DISTINCT id, typename FROM channel_dim WHERE typename IS NOT NULL),
+active AS (SELECT DISTINCT userId, day FROM events WHERE eventType = 'APP_SESSION')
+SELECT a.day, typename AS channelType, count(*) AS activeUsers, count(r.userId) AS newUsers
+FROM active a LEFT JOIN home h USING (userId) LEFT JOIN types ON id = h.c LEFT JOIN reg r ON r.userId = a.userId AND r.day = a.day
+GROUP BY ALL
+""")
+
+MILESTONE_PATHS = _with("""
+, steps AS (
+  SELECT eventType, ts, lead(eventType) OVER w AS nextEventType, lead(ts) OVER w AS nextTs
+  FROM firsts SEMI JOIN reg USING (userId, day) WINDOW w AS (PARTITION BY userId, day ORDER BY ts, "partition", "offset")
+)
+SELECT eventType, nextEventType, count(*) AS users, avg(epoch_us(nextTs) - epoch_us(ts)) / 1e6 AS meanSeconds FROM steps GROUP BY ALL
+""")
+
+# A full grid of hours and types, each compared with the seven hours before that exist.
+REGISTRATION_WATCH = _with("""
+, counted AS (
+  SELECT date_trunc('hour', ts) AS hour, channelType, count(*) AS n FROM enriched WHERE eventType = 'NEW_USER_REGISTER' GROUP BY ALL
+),
+hours AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM counted),
+grid AS (
+  SELECT h.hour, t.channelType, coalesce(n, 0) AS n
+  FROM hours h CROSS JOIN (SELECT DISTINCT channelType FROM counted) t
+  LEFT JOIN counted c ON c.hour = h.hour AND c.channelType IS NOT DISTINCT FROM t.channelType
+)
+SELECT g.hour, g.channelType, g.n AS registrations, avg(b.n) AS usual
+FROM grid g LEFT JOIN grid b ON b.channelType IS NOT DISTINCT FROM g.channelType AND b.hour < g.hour
+  AND b.hour >= g.hour - INTERVAL 7 DAY AND date_part('hour', b.hour) = date_part('hour', g.hour)
+GROUP BY ALL HAVING g.n > 0 OR sum(b.n) > 0
+""")
+
+USER_PROFILE_JOB = f"""
+SELECT id AS userId, registerTime, channelId,
+  coalesce((SELECT list_sort(list(DISTINCT typename)) FROM channel_dim c WHERE c.id = u.channelId AND typename IS NOT NULL), []) AS channelTypes,
+  coalesce((SELECT list_sort(list(DISTINCT authItemCode)) FROM ({CDC_AUTH_MIRROR}) a WHERE a.userId = u.id AND state = '30'), []) AS verifiedItems,
+  (SELECT lastAccessTime FROM ({CDC_SESSION_MIRROR}) s WHERE s.userId = u.id) AS lastAccess
+FROM ({CDC_USER_MIRROR}) u
+"""
+
+COLUMN_AUDIT_JOB = _with("""
+, keys AS (
+  SELECT topic, "partition", "offset", any_value(TRY_CAST(decode(key) AS JSON)) AS k FROM change_messages GROUP BY ALL
+),
+named AS (
+  SELECT *, CASE WHEN json_type(k) = 'OBJECT' THEN list_filter(json_keys(k), lambda x: starts_with(x, 'pk.')) END AS pks FROM keys
+),
+updates AS (
+  SELECT r."partition", r."offset", database, tbl, ts, j, CASE WHEN len(pks) = 1 THEN k->>pks[1] END AS rowId, unnest(json_keys(j->'old')) AS c
+  FROM rows r JOIN named USING (topic, "partition", "offset")
+  WHERE ts IS NOT NULL AND op = 'update' AND json_type(j->'data') = 'OBJECT' AND json_type(j->'old') = 'OBJECT'
+)
+SELECT "partition", "offset", database, tbl AS "table", ts, rowId, c AS "column", j->'old'->>c AS oldValue, j->'data'->>c AS newValue
+FROM updates
+""")
