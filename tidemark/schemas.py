@@ -4,20 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Event types. Any verification item code becomes an event type as written; these are the
-# codes the application knows about, plus the registration, session and daily-total labels.
+# Event types; besides these, any verification item code becomes an event type as written.
 REGISTRATION = "NEW_USER_REGISTER"
 APP_SESSION = "APP_SESSION"
 TOTAL_REGISTRATIONS = "TOTAL_NEW_USER_REGISTER"
-VERIFICATION_CODES = (
-    "ALIPAY",
-    "BANK_DEPOSITORY",
-    "BIND_BANK_CARD",
-    "EMAIL",
-    "EMERGENCY_CONTACT",
-    "ID_INFO",
-    "PHONE_OPERATOR",
-)
 
 # Source tables of the application database, compared in lower case.
 USER_TABLE = "cl_user"
@@ -85,17 +75,6 @@ PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 
-EVENT_COLUMNS = ("partition", "offset", "userId", "ts", "rowTime", "channelId", "eventType")
-
-INDICATOR_SCHEMA = T.StructType(
-    [
-        T.StructField("userId", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("channelId", T.LongType()),
-        T.StructField("eventType", T.StringType()),
-    ]
-)
-
 METRIC_COLUMNS = ("ts", "channelType", "eventType", "quantity")
 
 # The keyed, versioned verification table: key, version and write order, then value columns.
