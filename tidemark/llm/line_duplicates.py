@@ -9,6 +9,7 @@ distance over the band of diagonals that the edits can reach.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,8 @@ from tidemark.sources.tables import read_table
 WORD_EDITS = ((40, 3), (20, 2), (5, 1))
 MIN_CHARS, MIN_NEAR_CHARS = 20, 40
 # Scripts written without blanks count every character as a word.
-_WORD_END = r" |(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# The range before && holds them all and spares other characters seven look-ups.
+_WORD_END = r" |(?<=[\x{E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])"
 
 
 def within_edits(a: str, b: str, edits: int) -> Column:
@@ -52,21 +54,27 @@ def within_edits(a: str, b: str, edits: int) -> Column:
     return F.aggregate(letters, start, read, lambda rows: rows[f"r{edits}"].bitwiseAND(goal) != 0)
 
 
-def _segments(size: Column, piece: Callable[[Column, Column], Column], edits: int, shorter_by: int | None = None) -> Column:
-    """Keys of a line's own segments, or of the pieces that may equal a segment of a line ``shorter_by`` shorter.
+def _pieces(edits: int, less: int) -> list[dict[str, int]]:
+    """Pieces of a line that may equal a segment of a line ``less`` items shorter, within ``edits`` edits.
 
-    ``size`` is the length of the indexed line and ``piece`` cuts this one, both in characters or both in words.
+    A piece is segment ``k`` of ``edits + 1``, moved by ``shift`` items. Unmoved pieces for its own size are the
+    line's segments. Of two lines of one size, one holds a segment of the other unmoved or moved forward.
     """
-    base, keys = F.floor(size / (edits + 1)).cast("int"), []
+    out = []
     for k in range(edits + 1):
-        start = base * k
-        length = base if k < edits else size - start
-        shifts = [0]
-        if shorter_by is not None:
-            low, high = max(-k, shorter_by - (edits - k)), min(k, shorter_by + (edits - k))
-            shifts = range(low, high + 1)
-        keys += [F.xxhash64(size.cast("int"), F.lit(k), piece(start + (shift + 1), length)) for shift in shifts]
-    return F.array(*keys)
+        low, high = max(-k, less - (edits - k)), min(k, less + (edits - k))
+        out += [{"edits": edits, "less": less, "k": k, "shift": shift} for shift in range(low if less else 0, high + 1)]
+    return out
+
+
+def _word_pieces() -> Column:
+    """For each number of words, up to that from which nothing changes, the pieces that a line is cut into."""
+    most = max(edits for _, edits in WORD_EDITS)
+    table = []
+    for size in range(max(words for words, _ in WORD_EDITS) + most + 1):
+        allowed = [max((edits for words, edits in WORD_EDITS if size - less >= words), default=0) for less in range(most + 1)]
+        table.append([piece for less, edits in enumerate(allowed) if edits and less <= edits for piece in _pieces(edits, less)])
+    return F.from_json(F.lit(json.dumps(table)), "array<array<struct<edits: int, less: int, k: int, shift: int>>>")
 
 
 def _by_words(size: Column, value: Callable[[int], Column], otherwise: Column) -> Column:
@@ -76,19 +84,28 @@ def _by_words(size: Column, value: Callable[[int], Column], otherwise: Column) -
     return otherwise
 
 
-def _keys(probe: bool) -> Column:
-    """Keys that a line is indexed under, or those it looks up."""
-    none = F.array().cast("array<bigint>")
-    words, chars = (lambda start, length: F.slice("words", start, length)), (lambda start, length: F.substr("line", start, length))
-    keys = []
-    for less in range(max(edits for _, edits in WORD_EDITS) + 1) if probe else [None]:
-        size = F.size("words") - (less or 0)
-        keys.append(_by_words(size, lambda edits, size=size, less=less: none if (less or 0) > edits else _segments(size, words, edits, less), none))
+def _keyed(lines: DataFrame) -> DataFrame:
+    """Columns key, own and h1: every piece of every line; ``own`` marks the line's segments."""
+
+    def keys(pieces: Column, size: Column, cut: Callable[[Column, Column], Column]) -> Column:
+        def key(piece: Column) -> Column:
+            indexed = size - piece.less
+            base = F.floor(indexed / (piece.edits + 1)).cast("int")
+            length = F.when(piece.k < piece.edits, base).otherwise(indexed - base * piece.k)
+            value = F.xxhash64(indexed, piece.k, cut(base * piece.k + piece["shift"] + 1, length))
+            return F.struct(value.alias("key"), ((piece.less == 0) & (piece["shift"] == 0)).alias("own"))
+
+        return F.transform(pieces, key)
+
+    hashed = lines.select("h1", "line", "n_chars", F.transform(F.split("line", _WORD_END), lambda word: F.xxhash64(word)).alias("words"))
+    size, table = F.size("words"), _word_pieces()
+    by_words = keys(F.get(table, F.least(size, F.size(table) - 1)), size, lambda start, length: F.slice("words", start, length))
     # From two word edits on, those include any edit of one character, a blank too.
-    few = F.size("words") <= min(words for words, edits in WORD_EDITS if edits > 1)
-    for less in (0, 1) if probe else [None]:
-        keys.append(F.when(few, _segments(F.col("n_chars") - (less or 0), chars, 1, less)).otherwise(none))
-    return F.flatten(F.array(*keys))
+    few = size <= min(words for words, edits in WORD_EDITS if edits > 1)
+    one = F.from_json(F.lit(json.dumps(_pieces(1, 0) + _pieces(1, 1))), "array<struct<edits: int, less: int, k: int, shift: int>>")
+    by_characters = F.when(few, keys(one, F.col("n_chars"), lambda start, length: F.substr("line", start, length)))
+    both = F.concat(by_words, F.coalesce(by_characters, F.array().cast("array<struct<key: bigint, own: boolean>>")))
+    return hashed.select("h1", F.inline(both))
 
 
 def _near_copies() -> Column:
@@ -102,45 +119,54 @@ def _near_copies() -> Column:
     return _by_words(F.least(a, b), near, F.lit(False)) | one_character
 
 
-def _confirmed(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Every ``b`` once that is a near copy of an ``a``, of pairs of places (doc_id, line_no)."""
-    pairs = stage(pairs.select("a", "b").distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("x")).select("x.doc_id", "x.line_no").distinct()
-    texts = lines.join(stage(wanted, "wanted-lines"), ["doc_id", "line_no"])
-    texts = stage(texts.select("doc_id", "line_no", "line", F.split("line", _WORD_END).alias("words")), "line-texts")
-    a, b = (texts.select(F.struct("doc_id", "line_no").alias(s), F.col("line").alias(f"line_{s}"), F.col("words").alias(f"words_{s}")) for s in "ab")
+def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every ``b`` once that is a near copy of an ``a``, of pairs of places of lines."""
+    a, b = (texts.select(F.col("first").alias(s), F.col("line").alias(f"line_{s}"), F.col("words").alias(f"words_{s}")) for s in "ab")
+    both = pairs.select("a", "b").distinct().join(a, "a").join(b, "b")
     # Every edit changes one word of a line at most, or two if it is a blank.
     most = F.greatest(_by_words(F.least(F.size("words_a"), F.size("words_b")), F.lit, F.lit(0)), F.lit(2))
-    likely = pairs.join(a, "a").join(b, "b").where(F.size(F.array_except("words_a", "words_b")) <= most)
+    likely = both.where(F.size(F.array_except("words_a", "words_b")) <= most)
     return stage(likely.where(_near_copies()).select("b").distinct(), "near-lines")
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
-    """Positions (doc_id, line_no) of lines that repeat an earlier line.
+def _later_near_copies(lines: DataFrame) -> DataFrame:
+    """Hashes (h1, h2) of lines whose first copy follows a near copy.
 
-    Lines are ordered by doc_id, then position. A line of at least ``min_chars`` characters goes if
-    an equal line comes before it; of at least ``min_near_chars``, also if its first copy follows
-    a near copy. Null texts have no lines.
+    Only pieces that different lines share are kept with their lines; all others end as one row of a sum.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("n_chars", F.length("line")).where(F.col("n_chars") >= min_chars)
-    lines = lines.withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
-    keyed = lines.withColumn("words", F.split("line", _WORD_END)).select("doc_id", "line_no", "h1", "h2", "n_chars", _keys(False).alias("own"), _keys(True).alias("probes"))
-    first = F.min(F.struct("doc_id", "line_no")).alias("first")
-    distinct = stage(keyed.groupBy("h1", "h2").agg(first, F.count("*").alias("copies"), F.any_value("n_chars").alias("n_chars"), F.any_value("own").alias("own"), F.any_value("probes").alias("probes")), "lines")
-
-    near = distinct.where(F.col("n_chars") >= min_near_chars)
-    index = near.select(F.explode("own").alias("key"), F.col("first").alias("a"))
-    probe = near.select(F.explode("probes").alias("key"), F.col("first").alias("b"))
+    keyed = _keyed(lines)
+    shared = keyed.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high"), F.max("own").alias("own"))
+    shared = stage(shared.where("own AND low < high").select("key"), "shared-pieces")
+    members = stage(keyed.join(shared, "key").distinct(), "members")
+    wanted = stage(members.select("h1").distinct(), "wanted-lines")
+    firsts = lines.join(wanted, "h1").groupBy("h1", "h2", "line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    texts = stage(firsts.withColumn("words", F.split("line", _WORD_END)), "line-texts")
+
+    placed = stage(members.join(texts.select("h1", "first"), "h1").select("key", "own", "first"), "placed")
+    index, probe = placed.where("own").select("key", F.col("first").alias("a")), placed.select("key", F.col("first").alias("b"))
     # Most near copies are found beside the first line of a key; only the others meet every line of their keys,
     # so a large group of near copies isn't compared pair by pair.
-    easy = _confirmed(lines, index.groupBy("key").agg(F.min("a").alias("a")).join(probe, "key").where("a < b"))
+    easy = _confirmed(texts, index.groupBy("key").agg(F.min("a").alias("a")).join(probe, "key").where("a < b"))
     others = [side.join(easy.select(F.col("b").alias(name)), name, "left_anti") for side, name in ((index, "a"), (probe, "b"))]
     pairs = index.join(others[1], "key").where("a < b").select("a", "b").union(others[0].join(probe, "key").where("b < a").select("b", "a"))
-    later = easy.union(_confirmed(lines, pairs)).select(F.col("b").alias("first"), F.lit(True).alias("near"))
+    later = easy.union(_confirmed(texts, pairs)).select(F.col("b").alias("first"))
+    return texts.join(later, "first", "left_semi").select("h1", "h2")
+
+
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+    """Positions (doc_id, line_no) of lines that repeat an earlier line.
 
-    marked = distinct.select("h1", "h2", "first", "copies").join(later, "first", "left")
-    marked = stage(marked.where("copies > 1 OR near").select("h1", "h2", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated")
+    Lines are ordered by doc_id, then position; ``doc_id`` must be unique. A line of at least ``min_chars``
+    characters goes if an equal line comes before it; of at least ``min_near_chars``, also if its first copy
+    follows a near copy. Null texts have no lines.
+    """
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.withColumn("n_chars", F.length("line")).where(F.col("n_chars") >= min_chars)
+    lines = lines.withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
+    near = _later_near_copies(lines.where(F.col("n_chars") >= min_near_chars)).withColumn("near", F.lit(True))
+    copies = lines.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
+    copies = stage(copies.where("copies > 1").drop("copies"), "copies")
+    marked = stage(copies.join(near, ["h1", "h2"], "full"), "repeated")
     here = F.struct("doc_id", "line_no")
     return lines.select("doc_id", "line_no", "h1", "h2").join(marked, ["h1", "h2"]).where(F.col("near") | (here != F.col("first"))).select("doc_id", "line_no")
 
