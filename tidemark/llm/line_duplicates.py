@@ -22,8 +22,13 @@ from tidemark.sources.tables import read_table
 WORD_EDITS = ((40, 3), (20, 2), (5, 1))
 MIN_CHARS, MIN_NEAR_CHARS = 20, 40
 # Scripts written without blanks count every character as a word.
-# The range before && holds them all and spares other characters seven look-ups.
-_WORD_END = r" |(?<=[\x{E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])"
+_WORD_END = r" |(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# These scripts all lie in this range; other lines are split at blanks alone, which is much faster.
+_MAY_LACK_BLANKS = r"[\x{E00}-\x{10FFFF}]"
+
+
+def _words(line: str) -> Column:
+    return F.when(F.col(line).rlike(_MAY_LACK_BLANKS), F.split(line, _WORD_END)).otherwise(F.split(line, " "))
 
 
 def within_edits(a: str, b: str, edits: int) -> Column:
@@ -90,14 +95,14 @@ def _keyed(lines: DataFrame) -> DataFrame:
     def keys(pieces: Column, size: Column, cut: Callable[[Column, Column], Column]) -> Column:
         def key(piece: Column) -> Column:
             indexed = size - piece.less
-            base = F.floor(indexed / (piece.edits + 1)).cast("int")
+            base = F.call_function("div", indexed, piece.edits + 1).cast("int")
             length = F.when(piece.k < piece.edits, base).otherwise(indexed - base * piece.k)
             value = F.xxhash64(indexed, piece.k, cut(base * piece.k + piece["shift"] + 1, length))
             return F.struct(value.alias("key"), ((piece.less == 0) & (piece["shift"] == 0)).alias("own"))
 
         return F.transform(pieces, key)
 
-    hashed = lines.select("h1", "line", "n_chars", F.transform(F.split("line", _WORD_END), lambda word: F.xxhash64(word)).alias("words"))
+    hashed = lines.select("h1", "line", "n_chars", F.transform(_words("line"), lambda word: F.xxhash64(word)).alias("words"))
     size, table = F.size("words"), _word_pieces()
     by_words = keys(F.get(table, F.least(size, F.size(table) - 1)), size, lambda start, length: F.slice("words", start, length))
     # From two word edits on, those include any edit of one character, a blank too.
@@ -140,7 +145,7 @@ def _later_near_copies(lines: DataFrame) -> DataFrame:
     members = stage(keyed.join(shared, "key").distinct(), "members")
     wanted = stage(members.select("h1").distinct(), "wanted-lines")
     firsts = lines.join(wanted, "h1").groupBy("h1", "h2", "line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    texts = stage(firsts.withColumn("words", F.split("line", _WORD_END)), "line-texts")
+    texts = stage(firsts.withColumn("words", _words("line")), "line-texts")
 
     placed = stage(members.join(texts.select("h1", "first"), "h1").select("key", "own", "first"), "placed")
     index, probe = placed.where("own").select("key", F.col("first").alias("a")), placed.select("key", F.col("first").alias("b"))
