@@ -51,3 +51,9 @@ def test_collocations_match_a_plain_count(spark):
         found = collocations(frame, least, inside, top).collect()
         assert {tuple(r[c] for c in COLUMNS) for r in found} == plain(docs, least, inside, top) and found
     assert collocations(frame.limit(0)).columns == list(COLUMNS) and collocations(frame.limit(0)).isEmpty()
+
+
+def test_words_that_are_names_of_languages(spark):
+    docs = [("en", "de facto rule"), ("de", "en bloc rule"), ("de", "de en"), ("en", "en de")] * 12
+    frame = spark.createDataFrame(docs, "lang string, text string").coalesce(1)
+    assert {tuple(r[c] for c in COLUMNS) for r in collocations(frame).collect()} == plain(docs, 10, 50, 2000)

@@ -57,7 +57,8 @@ class Pieces:
         self.lang = part.column("lang").cast(pa.string()).fill_null(UNKNOWN)
         names = byte_view(self.lang)
         self.tongue = span_hashes(names[0], names[1][:-1], names[1][1:])[self.row]
-        self.hashes = mix(span_hashes(data, starts, stops) + self.tongue)
+        # Not a plain sum, which the word "de" in a text marked "en" would share with the word "en" in one marked "de".
+        self.hashes = mix(span_hashes(data, starts, stops) * np.uint64(BASE) + self.tongue)
 
     def phrases(self, size: int) -> np.ndarray:
         """Hash of the ``size`` words that begin with each word; 0 where its piece ends before."""
