@@ -1,8 +1,6 @@
 """Structured Streaming jobs with checkpointed state.
 
-The stateless parts (decoding, validation, typing) are the same operators as in batch. State
-lives in ``transformWithStateInPandas`` processors keyed by (user, UTC day), in the RocksDB state
-store, with an event-time timer that removes a cohort's state once the one-day watermark passes
-the end of its day. Sinks are
-exactly-once Parquet file sinks or idempotent ``foreachBatch`` writers keyed by batch id.
+The stateless parts (decoding, validation, typing) are the same operators as in batch. State is a
+streaming aggregate per (user, UTC day) in the RocksDB state store, which Spark drops once the
+watermark passes the end of the day. Sinks are idempotent ``foreachBatch`` writers keyed by batch id.
 """
