@@ -8,7 +8,7 @@ import re
 import numpy as np
 
 from llm.conftest import prose
-from tidemark.llm.secrets import base_spans, departure, find_secrets
+from tidemark.llm.secrets import BINS, ENCODINGS, LENGTHS, WHOLE, _code_tables, base_spans, departure, find_secrets, reference_weights
 
 PLAIN = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 8),
@@ -57,3 +57,17 @@ def test_random_tokens_are_found_and_long_words_are_not(spark):
     assert sum(len(r.more) for k, r in found.items() if k not in planted) <= 2
     assert [tuple(s) for s in found[602].base] == [("assign", 0, 17)] and not found[600].base and not found[601].more
     assert find_secrets(spark.createDataFrame([], "doc_id int, text string")).isEmpty()
+
+
+def test_reference_tokens_come_from_all_of_a_text():
+    texts = [prose(k, size) for k, size in enumerate((0, 3, 40, 900))] + ["é" * 50]
+    found = reference_weights(texts, _code_tables()).reshape(len(ENCODINGS), len(LENGTHS), BINS)
+    for encoding, alphabet in enumerate(ENCODINGS):
+        for k, length in enumerate(LENGTHS):
+            strung = [[alphabet.index(c) for c in text if c in alphabet] for text in texts]
+            expected = [0] * BINS
+            for s in strung:
+                tokens = [s[min(at, len(s) - length) :][:length] for at in range(0, len(s), length)] if len(s) >= length else []
+                for token in tokens:
+                    expected[min(BINS - 1, int(8 * np.sqrt(departure(np.array([token]), len(alphabet))[0])))] += WHOLE // len(tokens)
+            assert found[encoding, k].tolist() == expected

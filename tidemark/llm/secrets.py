@@ -3,9 +3,9 @@
 The fixed patterns find assigned credentials, access keys and long hexadecimal runs. Any other long
 token is tested for randomness in its inferred encoding: chi-squared uniformity over the alphabet,
 number of runs, serial correlation. Ordinary text fails these tests, short ordinary text often
-doesn't. How often is measured on the corpus itself: every text gives reference tokens of its own
-characters for each encoding and length class, and a token counts as a secret only where such
-reference tokens would make up at most a small share of the finds.
+doesn't. How often is measured on the corpus itself: all of every text, apart from what is tested or found by a
+pattern, is made into reference tokens of each encoding and length class, and a token counts as a
+secret only where such reference tokens would make up at most a small share of the finds.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import slices, stage
+from tidemark.llm.batches import byte_view, slices, stage
 from tidemark.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
@@ -39,6 +39,9 @@ ENCODINGS = (LOWER_HEX, UPPER_HEX, BASE32, BASE64)
 # Reference lengths; a token belongs to the class of the greatest one that it reaches.
 LENGTHS = (20, 28, 40, 56, 80, 112, 160)
 BINS = 256
+BLOCK_CODES = 1 << 16  # characters of reference tokens tested at once
+WHOLE = 1 << 32  # weight of a text's reference tokens of one class; whole numbers add up the same in any order
+MOST = 25.0  # departure that random tokens hardly ever exceed, whatever their length
 FALSE_SHARE = 0.01  # of the tokens taken for secrets, at most this share may be ordinary text
 
 
@@ -67,8 +70,7 @@ def departure(codes: np.ndarray, size: int) -> np.ndarray:
     at every length; what ordinary text gives grows with its length.
     """
     rows, length = codes.shape
-    counts = np.zeros((rows, size))
-    np.add.at(counts, (np.arange(rows)[:, None], codes), 1)
+    counts = np.bincount((np.arange(rows)[:, None] * size + codes).ravel(), minlength=rows * size).reshape(rows, size)
     ratio = ((counts - length / size) ** 2).sum(axis=1) * size / length / (size - 1)
     spread = 2 / (9 * (size - 1))
     uneven = np.maximum(0, (np.cbrt(ratio) - 1 + spread) / np.sqrt(spread))
@@ -106,34 +108,45 @@ def _candidates(text: str, taken: list[tuple[str, int, int]], tables: np.ndarray
         yield start, end, int(_cell(_stratum(encoding, len(value)), score)[0]), zlib.crc32(value)
 
 
-def _reference_cells(texts: list[str], tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cells of reference tokens, and the text of each.
+def _ordinary(text: str, taken: list[tuple[int, int]]) -> str:
+    """The text without the given (start, end) spans."""
+    parts, at = [], 0
+    for start, end in sorted(taken):
+        parts.append(text[at:start])
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
 
-    From a place that the text's checksum picks, the characters of an alphabet are strung together,
-    as in a file name or a heading turned into an identifier. A text that has too few gives none.
+
+def reference_weights(texts: list[str], tables: np.ndarray) -> np.ndarray:
+    """Share of every text's reference tokens in each cell, summed over all ``texts``, in parts of ``WHOLE``.
+
+    All characters of an alphabet in a text are strung together, as in a file name or a heading turned
+    into an identifier, and cut into tokens of each length; the last one ends with the text. A text
+    that has too few gives none. Every other text has the same weight, so that a huge one doesn't decide alone.
     """
-    cells, owners = [], []
+    total = np.zeros(len(ENCODINGS) * len(LENGTHS) * BINS, np.int64)
+    data, offsets = byte_view(pa.array([t.encode("utf-8", "replace").decode() for t in texts], pa.large_string()))
     for encoding, alphabet in enumerate(ENCODINGS):
-        table, strung = tables[encoding], []
-        for text in texts:
-            data = text.encode("utf-8", "replace")
-            start = zlib.crc32(data[:64]) % max(1, len(data) - 16 * LENGTHS[-1])
-            near = np.frombuffer(data, np.uint8, min(len(data) - start, 16 * LENGTHS[-1]), start) if data else np.zeros(0, np.uint8)
-            codes = table[near[near < 128]]
-            strung.append(codes[codes >= 0][: LENGTHS[-1]])
-        sizes = np.array([len(s) for s in strung])
+        codes = np.append(tables[encoding], np.full(128, -1))[data]
+        fits = codes >= 0
+        first = np.concatenate([[0], np.cumsum(fits)])[offsets]
+        codes, sizes = codes[fits], np.diff(first)
         for length in LENGTHS:
-            full = np.flatnonzero(sizes >= length)
-            if len(full):
-                scores = departure(np.stack([strung[k][-length:] for k in full]), len(alphabet))
-                cells.append(_cell(_stratum(encoding, length), scores))
-                owners.append(full)
-    empty = np.zeros(0, np.int64)
-    return np.concatenate([empty, *cells]), np.concatenate([empty, *owners])
+            tokens = np.where(sizes >= length, -(-sizes // length), 0)
+            order = np.arange(tokens.sum()) - np.repeat(np.cumsum(tokens) - tokens, tokens)
+            starts = np.minimum(np.repeat(first[:-1], tokens) + order * length, np.repeat(first[1:], tokens) - length)
+            weights, step = np.repeat(WHOLE // np.maximum(tokens, 1), tokens), BLOCK_CODES // length
+            for k in range(0, len(starts), step):
+                scores = departure(codes[starts[k : k + step, None] + np.arange(length)], len(alphabet))
+                np.add.at(total, _cell(_stratum(encoding, length), scores), weights[k : k + step])
+    return total
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """Per row (doc_id, text): spans of the fixed patterns, tested tokens and the cells of reference tokens."""
+    """Per row (doc_id, text): spans of the fixed patterns, tested tokens and weights of reference tokens by cell.
+
+    The weights are those of many rows together; the first of these rows has them, the others have none.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = _code_tables()
@@ -141,42 +154,41 @@ def scan(docs: DataFrame) -> DataFrame:
             texts = [t or "" for t in part.column("text").to_pylist()]
             base = [base_spans(t) for t in texts]
             tokens = [list(_candidates(t, sorted(b, key=lambda s: s[2]), tables)) for t, b in zip(texts, base, strict=True)]
-            cells, owners = _reference_cells(texts, tables)
-            order = np.argsort(owners, kind="stable")
-            first = np.searchsorted(owners[order], np.arange(len(texts) + 1))
-            lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(cells[order], pa.int32()))
+            weights = reference_weights([_ordinary(t, [s[1:] for s in b] + [k[:2] for k in found]) for t, b, found in zip(texts, base, tokens, strict=True)], tables)
+            cells = [{"cell": int(k), "n": int(weights[k])} for k in np.flatnonzero(weights)]
             columns = [
                 part.column("doc_id"),
                 pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in b] for b in base], base_type),
                 pa.array([[dict(zip(("start", "end", "cell", "value"), t, strict=True)) for t in found] for found in tokens], token_type),
-                lists,
+                pa.array([cells] + [None] * (len(texts) - 1), cell_type),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "base", "tokens", "reference"])
 
     place = [("start", pa.int64()), ("end", pa.int64())]
     base_type = pa.list_(pa.struct([("kind", pa.string()), *place]))
     token_type = pa.list_(pa.struct([*place, ("cell", pa.int32()), ("value", pa.int64())]))
+    cell_type = pa.list_(pa.struct([("cell", pa.int32()), ("n", pa.int64())]))
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, base array<struct<kind: string, start: bigint, end: bigint>>, "
-        "tokens array<struct<start: bigint, end: bigint, cell: int, value: bigint>>, reference array<int>"
+        "tokens array<struct<start: bigint, end: bigint, cell: int, value: bigint>>, reference array<struct<cell: int, n: bigint>>"
     )
     return docs.select("doc_id", "text").mapInArrow(find, schema)
 
 
 def random_cells(found: DataFrame, false_share: float = FALSE_SHARE) -> list[int]:
-    """Cells whose tokens are taken for secrets, from the counts of all distinct tokens and references.
+    """Cells whose tokens are taken for secrets, from all distinct tokens and references.
 
     In each encoding and length class, tokens up to a departure are taken as long as the references
-    foretell at most ``false_share`` ordinary ones among them. There are at most ``BINS`` cells a class.
+    foretell at most ``false_share`` ordinary ones among them, and up to ``MOST`` in any case. There are at most ``BINS`` cells a class.
     """
     tokens = found.select(F.explode("tokens").alias("t")).groupBy("t.cell", "t.value").agg(F.lit(1).alias("one"))
-    counted = tokens.groupBy("cell").agg(F.count("*").alias("tokens"), F.lit(0).cast("bigint").alias("references"))
-    reference = found.select(F.explode("reference").alias("cell")).groupBy("cell").agg(F.lit(0).cast("bigint").alias("tokens"), F.count("*").alias("references"))
+    counted = tokens.groupBy("cell").agg(F.count("*").alias("tokens"), F.lit(0.0).alias("references"))
+    reference = found.selectExpr("inline(reference)").groupBy("cell").agg(F.lit(0).cast("bigint").alias("tokens"), (F.sum("n") / WHOLE).alias("references"))
     cells = counted.union(reference).groupBy("cell").agg(F.sum("tokens").alias("tokens"), F.sum("references").alias("references"))
     cells = cells.withColumn("stratum", F.floor(F.col("cell") / BINS))
     whole, upward = Window.partitionBy("stratum"), Window.partitionBy("stratum").orderBy("cell")
     ordinary = (F.sum("references").over(upward) + 1) / (F.sum("references").over(whole) + 1) * F.sum("tokens").over(whole)
-    judged = cells.withColumn("good", ordinary <= false_share * F.sum("tokens").over(upward))
+    judged = cells.withColumn("good", (ordinary <= false_share * F.sum("tokens").over(upward)) & (F.col("cell") % BINS <= int(_cell(0, np.float64(MOST)))))
     last = F.max(F.when(F.col("good"), F.col("cell"))).over(whole)
     return [r.cell for r in judged.where("tokens > 0").withColumn("last", last).where("cell <= last").select("cell").collect()]
 
