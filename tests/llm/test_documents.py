@@ -183,6 +183,12 @@ def test_quality_keeps_prose_and_drops_noise(spark):
     assert not any(found[k].kept for k in (100, 101, 102)) and sum(found[k].kept for k in range(60)) >= 50
 
 
+def test_every_trusted_document_counts(spark):
+    # One document a language, whose bounds are its own perplexity then.
+    docs = spark.range(110_000).selectExpr("id AS doc_id", "md5(string(id)) AS text", "string(id) AS lang")
+    assert judge_quality(docs, docs).where("kept AND low = perplexity AND high = perplexity").count() == 110_000
+
+
 def test_a_few_odd_trusted_texts_do_not_let_noise_through(spark):
     noise = "".join(chr(33 + (k * k * 7 + k // 3) % 60) for k in range(400))
     docs = spark.createDataFrame([*((k, prose(k, 40), "en") for k in range(300)), (300, noise, "en"), (301, noise, "en")], "doc_id long, text string, lang string")
