@@ -9,7 +9,7 @@ from llm.conftest import prose
 from tidemark.llm.decontamination import find_passages, remove_passages
 from tidemark.llm.language_id import predict
 from tidemark.llm.language_id import train as train_languages
-from tidemark.llm.language_model import score_documents
+from tidemark.llm.language_model import blocks, score_documents
 from tidemark.llm.line_duplicates import drop_repeated_lines, within_edits
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack_documents
@@ -176,6 +176,11 @@ def test_mixture_weights_do_not_depend_on_chunks(spark, monkeypatch):
     assert all(abs(parts[k].score - whole[k].score) < 1e-6 for k in whole)
 
 
+def test_arrays_of_the_language_model_grow_no_faster_than_the_corpus():
+    (chunks, shards), (more_chunks, more_shards) = blocks(100 << 20), blocks(10_000 << 20)
+    assert more_chunks * more_shards <= 100 * chunks * shards
+
+
 def test_quality_keeps_prose_and_drops_noise(spark):
     data = [(k, prose(k, 80), "en") for k in range(60)] + [(100, "%$ #@! " * 60, "en"), (101, None, None), (102, "", "en")]
     docs = spark.createDataFrame(data, "doc_id long, text string, lang string")

@@ -1,15 +1,13 @@
 """Bigram language model by deleted interpolation, with counts of the whole corpus.
 
 Documents are dealt into chunks and n-grams into shards, both by hash and as many as the corpus
-needs. Every task sends each shard the distinct n-grams of its documents as one packed array; the
-shard adds up the counts and answers each chunk; the chunk then scores its documents. So the
-count tables are joined in blocks, and no task ever holds the model as a whole.
+needs. Every chunk sends each shard its distinct n-grams as one packed array; the shard adds up
+the counts and answers each chunk; the chunk then scores its documents. So the count tables are
+joined in blocks, and no task ever holds the model as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import BASE, Words, fold, mix, slices, stage
 from tidemark.sources.tables import read_table
 
-CHUNK_BYTES, SHARD_BYTES, FLUSH_TOKENS = 8 << 20, 16 << 20, 1_500_000
+CHUNK_BYTES = 128 << 10  # of the smallest corpora; a chunk of 512 MB holds 8 MB
 FREQUENCIES = 16  # context-frequency buckets, by powers of two
 PART_BYTES = 1 << 20  # of text hashed at once, which takes many times as much
 GRID = 10  # histogram cells per power of ten
@@ -56,44 +54,35 @@ def _values(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
+def blocks(size: int) -> tuple[int, int]:
+    """How many chunks and shards a corpus of ``size`` bytes is dealt into.
+
+    Every chunk sends an array to every shard. Both numbers therefore grow with the root of the size, so
+    the arrays grow no faster than the corpus.
+    """
+    chunks = int((size / CHUNK_BYTES) ** 0.5) + 1
+    return chunks, chunks // 2 + 1
+
+
 def _gather_counts(docs: DataFrame, shards: int) -> DataFrame:
     """Counts of the training rows for the n-grams of every chunk: (chunk, n, shard, counts, types, total).
 
     ``counts`` follow the sorted n-grams of the chunk in that shard. A row without chunk sums up the shard.
     """
-    bits = np.uint64(64 - (shards.bit_length() - 1))
-    edges = (np.arange(1, shards, dtype=np.uint64) << bits) if shards > 1 else np.zeros(0, np.uint64)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            chunk, learn, *grams = (np.concatenate(c) for c in zip(*held, strict=True))
-            order = np.argsort(chunk, kind="stable")
-            names, begin = np.unique(chunk[order], return_index=True)
-            for name, rows in zip(names.tolist(), np.split(order, begin[1:]), strict=True):
-                out = []
-                for n, all_keys in enumerate(grams, 1):
-                    keys, at = np.unique(all_keys[rows], return_inverse=True)
-                    counts = np.bincount(at, learn[rows], minlength=len(keys)).astype(np.uint32)
-                    cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
-                    for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                        if a < b:
-                            out.append((name, n, shard, _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(counts[a:b])))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), sent_types, strict=True)], sent_names)
-            held.clear()
-
-        size = 0
-        for part in slices(batches, size=PART_BYTES):
-            unigrams, bigrams, _, first = _tokens(part.column("text"))
-            per_doc = np.diff(first)
-            held.append((np.repeat(part.column("chunk").to_numpy(), per_doc), np.repeat(part.column("learn").to_numpy(zero_copy_only=False), per_doc), unigrams, bigrams))
-            size += len(unigrams)
-            if size >= FLUSH_TOKENS:
-                yield from flush()
-                size = 0
-        if size:
-            yield from flush()
+    edges = np.arange(1, shards, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // shards)
+
+    def send(texts: pa.Table) -> pa.Table:
+        unigrams, bigrams, _, first = _sliced_tokens(_column(texts, "text"))
+        learn = np.repeat(_column(texts, "learn").to_numpy(zero_copy_only=False), np.diff(first))
+        chunk, out = texts.column("chunk")[0].as_py(), []
+        for n, grams in ((1, unigrams), (2, bigrams)):
+            keys, at = np.unique(grams, return_inverse=True)
+            counts = np.bincount(at, learn, minlength=len(keys)).astype(np.uint32)
+            cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+            for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+                if a < b:
+                    out.append((chunk, n, shard, _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(counts[a:b])))
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), sent_types, strict=True)], sent_names)
 
     def add(group: pa.Table) -> pa.Table:
         rows = group.to_pydict()
@@ -101,17 +90,14 @@ def _gather_counts(docs: DataFrame, shards: int) -> DataFrame:
         known, at = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.bincount(at, np.concatenate([_values(c, np.uint32) for c in rows["counts"]]), minlength=len(known)).astype(np.int64)
         places = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
-        of: dict[int, list] = {}
-        for chunk, place in zip(rows["chunk"], places, strict=True):
-            of.setdefault(chunk, []).append(place)
         n, shard = rows["n"][0], rows["shard"][0]
         out = [(None, n, shard, None, int((counts > 0).sum()), int(counts.sum()))]
-        out += [(chunk, n, shard, _planes(counts[np.unique(np.concatenate(p))]), None, None) for chunk, p in of.items()]
+        out += [(chunk, n, shard, _planes(counts[place]), None, None) for chunk, place in zip(rows["chunk"], places, strict=True)]
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), back_types, strict=True)], back_names)
 
     sent_types, sent_names = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()], ["chunk", "n", "shard", "keys", "counts"]
     back_types, back_names = [*sent_types[:4], pa.int64(), pa.int64()], ["chunk", "n", "shard", "counts", "types", "total"]
-    rows = docs.select("chunk", "learn", "text").mapInArrow(send, "chunk bigint, n int, shard int, keys binary, counts binary")
+    rows = docs.select("chunk", "learn", "text").groupBy("chunk").applyInArrow(send, "chunk bigint, n int, shard int, keys binary, counts binary")
     return rows.groupBy("n", "shard").applyInArrow(add, "chunk bigint, n int, shard int, counts binary, types bigint, total bigint")
 
 
@@ -162,7 +148,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     all counts, so that it counts as held out.
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    chunks, shards = size // CHUNK_BYTES + 1, 1 << int(size // SHARD_BYTES).bit_length()
+    chunks, shards = blocks(size)
     rows = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
     answers = stage(_gather_counts(rows, shards), "n-gram-counts")
     totals = answers.where("chunk IS NULL AND n = 1").agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
@@ -177,8 +163,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
         with np.errstate(divide="ignore", invalid="ignore"):
             two = np.where((pair > 0) & (context > 0), np.round(GRID * np.log10(pair / context * (types + 1))), -999)
             one = np.where(own > 0, np.round(GRID * np.log10(own / max(1, total - 1) * (types + 1))), -999)
-        cells, n = np.unique(np.stack([_bucket(context), two, one]).astype(np.int64), axis=1, return_counts=True)
-        return pa.Table.from_arrays([*map(pa.array, cells), pa.array(n)], ["bucket", "two", "one", "n"])
+        # One number per cell sorts much faster than three; both logarithms lie between -1000 and 1000.
+        cells, n = np.unique(((_bucket(context) * 2000 + two + 1000) * 2000 + one + 1000).astype(np.int64), return_counts=True)
+        columns = [cells // 4_000_000, cells // 2000 % 2000 - 1000, cells % 2000 - 1000, n]
+        return pa.Table.from_arrays([*map(pa.array, columns)], ["bucket", "two", "one", "n"])
 
     def paired(rows: DataFrame, counts: DataFrame):
         return rows.groupBy("chunk").cogroup(counts.groupBy("chunk"))
