@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import versioned as V
 from tidemark.plans import versioned
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, write_in_order
 from tidemark.sources.version_log import BASE_LOAD, read_log, stamp_loads, start_log, write_load
 from tidemark.streaming.jobs import write_batch_partition
 
@@ -63,3 +63,19 @@ def test_versions_of_a_batch_whose_rows_were_lost_are_not_given_again(spark, odd
     spark.read.parquet(log).where("load_id = 0").limit(0).drop("load_id").write.mode("overwrite").parquet(os.path.join(log, "load_id=0"))
     stamp_loads(rows.where("batch_id = 1"), log)
     assert spark.read.parquet(log).where("load_id = 1").agg(F.min("version")).first()[0] > lost
+
+
+def test_rows_written_in_order_are_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(40).selectExpr("id % 8 AS batch", "id").mapInArrow(count, "batch long, id long")
+    write_in_order(rows, os.path.join(scratch, "files"), "batch")
+    assert read.value == 40
+    files = spark.read.parquet(os.path.join(scratch, "files")).groupBy(F.col("_metadata.file_modification_time").alias("time"), "_metadata.file_path")
+    found = files.agg(F.min("batch"), F.max("batch"), F.count("*")).orderBy("time").collect()
+    assert [tuple(r)[2:] for r in found] == [(k, k, 5) for k in range(8)]
