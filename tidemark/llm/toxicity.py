@@ -22,6 +22,7 @@ FOLDS, HELD_OUT = 5, 0
 SAMPLE_PER_CLASS = 1000
 CLEAN_WEIGHT = 8.0
 MAX_EVIDENCE = 30.0
+TRAINING_SLICE_BYTES = 1 << 18  # of text handled at once in training, which runs in the driver
 
 
 @dataclass
@@ -98,6 +99,33 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarr
     return w
 
 
+def _telling_features(hashes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted features that tell toxic from clean documents, and how many different words each follows in clean and toxic ones.
+
+    One kind of evidence at a time, so that only its own column is sorted.
+    """
+    _, context = np.unique(np.concatenate([np.zeros(1, np.uint64), hashes[:-1, 0]])[: len(hashes)], return_inverse=True)
+    size = int(context.max(initial=0)) + 1
+    features, counts = [], []
+    for column in hashes.T:
+        known, at = np.unique(column, return_inverse=True)
+        at = at * size + context
+        seen = np.stack([np.bincount(np.unique(at[toxic == k]) // size, minlength=len(known)) for k in (False, True)])
+        telling = ((seen[1] - seen[0]) / np.sqrt(seen[0] + seen[1] + 1e-9) >= 3) & (seen[1] >= 4 * seen[0])
+        features.append(known[telling])
+        counts.append(seen[:, telling])
+    features, counts = np.concatenate(features), np.concatenate(counts, axis=1)
+    order = np.argsort(features)
+    return features[order], counts[:, order]
+
+
+def _expected_moves(here: np.ndarray, after: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Expected number of moves between the states, from the odds of each word and of the one after it."""
+    (stay, enter), (leave, remain) = np.exp(moves)
+    total = stay + enter * after + leave * here + remain * (here * after)
+    return np.array([[(stay / total).sum(), (enter * after / total).sum()], [(leave * here / total).sum(), (remain * (here * after) / total).sum()]])
+
+
 def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, steps: int = 25) -> ToxicityModel:
     """Fit the chain on up to ``per_class`` toxic and as many clean documents.
 
@@ -111,55 +139,54 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS,
     marks = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     picked = [marks.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).limit(per_class) for k in (0, 1)]
     rows = docs.where("text IS NOT NULL").select("doc_id", "text")
-    parts = [rows.join(F.broadcast(own), "doc_id").select("text", "toxic").toPandas() for own in picked]
-    texts, toxic = [t for p in parts for t in p.text], np.concatenate([p.toxic.to_numpy(int) for p in parts])
+    parts = [rows.join(F.broadcast(own), "doc_id").select("text", "toxic").toArrow() for own in picked]
+    toxic = np.concatenate([part.column("toxic").to_numpy() for part in parts])
     hashes, counts = [np.zeros((0, len(PREFIXES)), np.uint64)], [np.zeros(0, np.int64)]
-    for part in slices([pa.record_batch([pa.array(texts, pa.string())], ["text"])]):
+    for part in slices((batch for part in parts for batch in part.to_batches()), size=TRAINING_SLICE_BYTES):
         words = Words(part.column("text"), blank=False)
         hashes.append(_feature_hashes(words))
         counts.append(words.counts)
+    del parts
     hashes, counts = np.concatenate(hashes), np.concatenate(counts)
-    first, document = np.concatenate([[0], np.cumsum(counts)]), np.repeat(np.arange(len(texts)), counts)
+    first, document = np.concatenate([[0], np.cumsum(counts)]), np.repeat(np.arange(len(toxic), dtype=np.int32), counts)
 
-    known, at = np.unique(hashes, return_inverse=True)
-    at = at.reshape(hashes.shape).astype(np.int32)
-    before = np.concatenate([[np.uint64(0)], hashes[:-1, 0]]) if len(hashes) else hashes[:, 0]
+    features, seen = _telling_features(hashes, toxic[document] == 1)
+    slot = np.stack([_lookup(column, features).astype(np.int32) for column in hashes.T], axis=1)
     del hashes
-    _, context = np.unique(before, return_inverse=True)
-    size = int(context.max(initial=0)) + 1
-    seen = []
-    for k in (0, 1):
-        own = toxic[document] == k
-        pairs = np.unique(at[own].astype(np.int64) * size + context[own][:, None])
-        seen.append(np.bincount(pairs // size, minlength=len(known)))
-    telling = ((seen[1] - seen[0]) / np.sqrt(seen[0] + seen[1] + 1e-9) >= 3) & (seen[1] >= 4 * seen[0])
-    label = (telling[at].any(axis=1) & (toxic[document] == 1)).astype(float) if len(document) else np.zeros(0)
-
-    kept = telling
-    slot = np.where(kept, np.cumsum(kept) - 1, kept.sum())[at]
-    weights = np.append(np.log((seen[1] + 0.5) / (seen[0] + 0.5))[kept], 0.0)
+    # Few words have evidence; all others get the bias alone.
+    marked = np.flatnonzero((slot < len(features)).any(axis=1))
+    slot = slot[marked]
+    label = np.zeros(len(document))
+    label[marked] = toxic[document[marked]] == 1
+
+    def evidence_of(weights: np.ndarray, bias: float) -> np.ndarray:
+        evidence = np.full(len(document), bias)
+        evidence[marked] += weights[slot].sum(axis=1)
+        return evidence
+
+    weights = np.append(np.log((seen[1] + 0.5) / (seen[0] + 0.5)), 0.0)
     bias, moves, squares = -4.0, np.zeros((2, 2)), np.full(len(weights) + 5, 1e-6)
     if label.any() and (toxic == 0).any():
         following = np.flatnonzero(np.diff(document) == 0)
+        now, then = label[following], label[following + 1]
+        actual = np.array([[((1 - now) * (1 - then)).sum(), ((1 - now) * then).sum()], [(now * (1 - then)).sum(), (now * then).sum()]])
+        del now, then
         for _ in range(steps):
-            evidence = weights[slot].sum(axis=1) + bias
+            evidence = evidence_of(weights, bias)
             ahead, behind = _chain_odds(evidence, first, moves)
             odds = ahead * behind
             wrong = label - odds / (1 + odds)
             after = np.exp(np.clip(evidence[following + 1], -MAX_EVIDENCE, MAX_EVIDENCE)) * behind[following + 1]
-            here, now, then = ahead[following], label[following], label[following + 1]
-            joint = np.exp(moves)[:, :, None] * np.stack([np.stack([np.ones_like(after), after]), np.stack([here, here * after])])
-            joint /= joint.sum(axis=(0, 1))
-            actual = np.array([[((1 - now) * (1 - then)).sum(), ((1 - now) * then).sum()], [(now * (1 - then)).sum(), (now * then).sum()]])
-            slope = np.bincount(slot.ravel(), np.repeat(wrong, len(PREFIXES)), minlength=len(weights)) - 0.01 * weights
-            slope = np.concatenate([slope, [wrong.sum()], (actual - joint.sum(axis=2)).ravel()])
+            expected = _expected_moves(ahead[following], after, moves)
+            slope = np.bincount(slot.ravel(), np.repeat(wrong[marked], len(PREFIXES)), minlength=len(weights)) - 0.01 * weights
+            slope = np.concatenate([slope, [wrong.sum()], (actual - expected).ravel()])
             squares += slope**2
             step = 0.5 * slope / np.sqrt(squares)
             weights, bias, moves = weights + step[:-5], bias + step[-5], moves + step[-4:].reshape(2, 2)
             weights[-1] = 0.0
-    model = ToxicityModel(known[kept], weights, float(bias), moves, np.array([-5.0, 0, 0, 0]))
+    model = ToxicityModel(features, weights, float(bias), moves, np.array([-5.0, 0, 0, 0]))
     if label.any() and (toxic == 0).any():
-        ahead, behind = _chain_odds(weights[slot].sum(axis=1) + bias, first, moves)
+        ahead, behind = _chain_odds(evidence_of(weights, bias), first, moves)
         odds = ahead * behind
         model.document = _fit_logistic(_document_facts(odds / (1 + odds), first), toxic)
     return model
